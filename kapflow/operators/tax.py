@@ -48,9 +48,12 @@ def _labelled_assets(book: LedgerBook) -> DataFrame:
     """
     assets = book.pl.groupBy(S).agg(F.collect_list(F.struct("asset", "profit_eur", "loss_eur")).alias("_a"))
     names = F.transform("_a", lambda x: x["asset"])
+
+    def containing(key: str):
+        return lambda a: a.contains(key)
+
     for name, key in LABEL_KEYWORDS:
-        assets = assets.withColumn(name, F.coalesce(
-            F.array_min(F.filter(names, lambda a, key=key: a.contains(key))), F.lit("")))
+        assets = assets.withColumn(name, F.coalesce(F.array_min(F.filter(names, containing(key))), F.lit("")))
 
     def picked(label: str, value: str):
         hits = F.filter("_a", lambda x: x["asset"] == F.col(label))

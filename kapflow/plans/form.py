@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kapflow.operators import forex, tax
-from kapflow.plans.ledger import ledger_book
+from kapflow.plans.ledger import LEDGER_CTES, ledger_book
 
 S = "statement_id"
 
@@ -84,3 +84,51 @@ def forex_pnl(spark: SparkSession, folder: str) -> DataFrame:
 def forex_report(spark: SparkSession, folder: str) -> DataFrame:
     """Currency-gain table with one column-total row per statement."""
     return forex.forex_report(ledger_book(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) over the shared ledger CTEs.
+ASSET_LABELS_SQL = LEDGER_CTES + "SELECT * FROM labels"
+DOMESTIC_DIVIDENDS_SQL = LEDGER_CTES + "SELECT statement_id, dividends_eur, dividends_de_eur FROM form"
+DOMESTIC_OPTION_PNL_SQL = LEDGER_CTES + "SELECT statement_id, has_options, dom_opt FROM form"
+BROKER_OPTION_GAINS_SQL = LEDGER_CTES + """
+SELECT l.statement_id,
+       coalesce(sum(p.profit_eur) FILTER (WHERE p.currency = 'EUR'), 0.0) AS gains_eur_traded,
+       coalesce(sum(p.profit_eur) FILTER (WHERE p.currency <> 'EUR'), 0.0) AS gains_other
+FROM labels l LEFT JOIN pl_detail p ON p.statement_id = l.statement_id AND p.asset = l.option_label
+GROUP BY l.statement_id"""
+TAX_LINE_18_SQL = LEDGER_CTES + "SELECT statement_id, interest_received_eur, dom_opt, line_18 FROM form"
+TAX_LINES_20_23_SQL = LEDGER_CTES + "SELECT statement_id, line_20, line_23 FROM form"
+TAX_LINE_22_SQL = LEDGER_CTES + "SELECT statement_id, futures_loss, option_trip_losses, line_22 FROM form"
+TAX_LINE_19_SQL = LEDGER_CTES + "SELECT statement_id, opt_prem, line_19 FROM form"
+CFD_ADJUSTMENT_SQL = LEDGER_CTES + "SELECT statement_id, cfd_gains, cfd_losses, cfd_dividends FROM form"
+FORM_ROWS = """
+SELECT statement_id, 'Line 18' AS name, line_18 AS value FROM {src} UNION ALL
+SELECT statement_id, 'Line 19', line_19 FROM {src} UNION ALL
+SELECT statement_id, 'Line 20', line_20 FROM {src} UNION ALL
+SELECT statement_id, 'Line 22', line_22 FROM {src} UNION ALL
+SELECT statement_id, 'Line 23', line_23 FROM {src}"""
+TAX_FORM_SQL = LEDGER_CTES + FORM_ROWS.format(src="form")
+TAX_FORM_WITH_CFD_SQL = LEDGER_CTES + """, cfd_form AS (
+  SELECT statement_id, line_18, line_19 + cfd_gains + cfd_dividends AS line_19, line_20,
+         line_22 + cfd_losses AS line_22, line_23 FROM form)""" + FORM_ROWS.format(src="cfd_form")
+FOREX_BASIS_SQL = LEDGER_CTES + """
+SELECT statement_id, asset, currency,
+       sum(round_even(coalesce(basis, 0.0) * 100, 0) / 100) AS open_position,
+       sum(round_even(coalesce(basis, 0.0) / rate * 100, 0) / 100) AS pl_forex_eur
+FROM converted GROUP BY ALL"""
+FOREX_AVG_RATE_SQL = LEDGER_CTES + "SELECT statement_id, asset, avg(1.0 / rate) AS avg_rate FROM converted GROUP BY ALL"
+FOREX_PNL_SQL = LEDGER_CTES + """
+, basis AS (
+SELECT statement_id, asset, currency,
+       sum(round_even(coalesce(basis, 0.0) * 100, 0) / 100) AS open_position,
+       sum(round_even(coalesce(basis, 0.0) / rate * 100, 0) / 100) AS pl_forex_eur
+FROM converted GROUP BY ALL),
+avg_rate AS (SELECT statement_id, asset, avg(1.0 / rate) AS avg_rate FROM converted GROUP BY ALL),
+fx AS (SELECT b.statement_id, b.asset, b.currency, a.avg_rate, b.pl_forex_eur, b.open_position,
+              b.pl_forex_eur - b.open_position AS pl_forex_adj_eur
+       FROM basis b JOIN avg_rate a USING (statement_id, asset))
+SELECT * FROM fx"""
+FOREX_REPORT_SQL = FOREX_PNL_SQL.replace("SELECT * FROM fx", """
+SELECT * FROM fx UNION ALL
+SELECT statement_id, 'Column_Total', 'Column_Total', sum(avg_rate), sum(pl_forex_eur), sum(open_position),
+       sum(pl_forex_adj_eur) FROM fx GROUP BY statement_id""")

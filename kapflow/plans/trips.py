@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kapflow.operators import trips
-from kapflow.plans.ledger import ledger_book
+from kapflow.plans.ledger import LEDGER_CTES, ledger_book
 
 S = "statement_id"
 
@@ -55,3 +55,26 @@ def top_losing_trips(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_closes(spark: SparkSession, folder: str) -> DataFrame:
     """Trips without any opening trade."""
     return trips.unmatched_closes(ledger_book(spark, folder).trip_rows)
+
+
+# Reference SQL (DuckDB dialect) over the shared ledger CTEs.
+
+
+TRADE_CASH_FLOW_SQL = LEDGER_CTES + "SELECT * FROM flows"
+RUNNING_PNL_SQL = LEDGER_CTES + """
+SELECT statement_id, asset_class, line_no, pnl_eur,
+       sum(pnl_eur) OVER (PARTITION BY statement_id, asset_class ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS running_eur
+FROM flows"""
+ROUND_TRIP_ID_SQL = LEDGER_CTES + "SELECT statement_id, asset_class, line_no, is_close, trip_id FROM trip_rows"
+ROUND_TRIPS_SQL = LEDGER_CTES + "SELECT * FROM trips"
+ROUND_TRIP_TOTALS_SQL = LEDGER_CTES + "SELECT * FROM trip_totals"
+FIRST_TRIPS_PNL_SQL = LEDGER_CTES + """
+SELECT statement_id, sum(pnl_eur) AS first3_eur FROM trips
+WHERE asset_class = 'options' AND trip_id < 3 GROUP BY ALL"""
+TOP_LOSING_TRIPS_SQL = LEDGER_CTES + """
+SELECT statement_id, asset_class, CAST(rank AS INTEGER) AS rank, trip_id, symbol, pnl_eur FROM (
+  SELECT *, row_number() OVER (PARTITION BY statement_id, asset_class ORDER BY pnl_eur, trip_id) AS rank
+  FROM trips WHERE pnl_eur < 0) WHERE rank <= 3"""
+UNMATCHED_CLOSES_SQL = LEDGER_CTES + """
+SELECT statement_id, asset_class, trip_id, count(*) AS n_trades, min(line_no) AS first_line_no
+FROM trip_rows GROUP BY ALL HAVING NOT bool_or(coalesce(starts_with(code, 'O'), false))"""
