@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kapflow.functions.codes import sum0
 from kapflow.operators import catalog, merge, tax
 from kapflow.operators.book import LedgerBook
+from kapflow.plans.ledger import LEDGER_CTES
 from kapflow.session import shared_dir
 from kapflow.sources.tables import load_tables, read_table
 
@@ -82,3 +83,71 @@ def account_year_income(spark: SparkSession, folder: str) -> DataFrame:
     out = chosen.join(pl, S, "left").join(dv, S, "left").join(wh, S, "left").join(it, S, "left")
     values = ["realized_pl_eur", "dividends_eur", "withholding_eur", "interest_received_eur", "interest_paid_eur"]
     return out.select("account_ref", "tax_year", S, *[F.coalesce(F.col(v), F.lit(0.0)).alias(v) for v in values])
+
+
+# Reference SQL (DuckDB dialect).
+
+CATALOG_CTES = r"""
+, registered AS (
+  SELECT DISTINCT statement_id, upper(regexp_replace(account_ref, '^\s+|\s+$', '', 'g')) AS account_ref,
+         tax_year, source, received_at FROM statement_catalog),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_ref, tax_year ORDER BY received_at DESC, statement_id DESC) AS rn,
+         count(*) OVER (PARTITION BY account_ref, tax_year) AS n FROM registered),
+current_st AS (SELECT account_ref, tax_year, statement_id, source, received_at, n - 1 AS replaced FROM ranked WHERE rn = 1),
+chosen AS (SELECT account_ref, tax_year, statement_id FROM current_st WHERE source = 'ledger')
+"""
+_ALL_STATEMENTS = LEDGER_CTES.replace(
+    "statements AS (SELECT statement_id FROM trade_ledger UNION SELECT statement_id FROM cash_ledger)",
+    "statements AS (SELECT statement_id FROM trade_ledger UNION SELECT statement_id FROM cash_ledger "
+    "UNION SELECT statement_id FROM statement_catalog)")
+
+CATALOG_CURRENT_STATEMENTS_SQL = LEDGER_CTES + CATALOG_CTES + "SELECT * FROM current_st"
+TAX_FORM_CURRENT_SQL = _ALL_STATEMENTS + CATALOG_CTES + """
+, picked AS (SELECT c.account_ref, c.tax_year, f.* EXCLUDE (statement_id), c.statement_id
+             FROM chosen c JOIN form f USING (statement_id))
+SELECT account_ref, tax_year, statement_id, 'Line 18' AS name, line_18 AS value FROM picked UNION ALL
+SELECT account_ref, tax_year, statement_id, 'Line 19', line_19 FROM picked UNION ALL
+SELECT account_ref, tax_year, statement_id, 'Line 20', line_20 FROM picked UNION ALL
+SELECT account_ref, tax_year, statement_id, 'Line 22', line_22 FROM picked UNION ALL
+SELECT account_ref, tax_year, statement_id, 'Line 23', line_23 FROM picked"""
+RESTATEMENT_DIFF_SQL = _ALL_STATEMENTS + CATALOG_CTES + """
+, led AS (SELECT *, row_number() OVER (PARTITION BY account_ref, tax_year ORDER BY received_at DESC, statement_id DESC) AS r,
+                 count(*) OVER (PARTITION BY account_ref, tax_year) AS k
+          FROM registered WHERE source = 'ledger'),
+pairs AS (SELECT a.account_ref, a.tax_year, b.statement_id AS previous_statement_id, a.statement_id AS current_statement_id
+          FROM led a JOIN led b ON a.account_ref = b.account_ref AND a.tax_year = b.tax_year AND b.r = 2
+          WHERE a.r = 1 AND a.k >= 2),
+rows AS (SELECT statement_id, 'Line 18' AS name, line_18 AS value FROM form UNION ALL
+         SELECT statement_id, 'Line 19', line_19 FROM form UNION ALL
+         SELECT statement_id, 'Line 20', line_20 FROM form UNION ALL
+         SELECT statement_id, 'Line 22', line_22 FROM form UNION ALL
+         SELECT statement_id, 'Line 23', line_23 FROM form)
+SELECT p.account_ref, p.tax_year, pr.name, p.previous_statement_id, p.current_statement_id,
+       pr.value AS previous_value, cr.value AS current_value, cr.value - pr.value AS change
+FROM pairs p JOIN rows pr ON pr.statement_id = p.previous_statement_id
+JOIN rows cr ON cr.statement_id = p.current_statement_id AND cr.name = pr.name"""
+ACCOUNT_YEAR_INCOME_SQL = LEDGER_CTES + CATALOG_CTES + """
+SELECT c.account_ref, c.tax_year, c.statement_id,
+       coalesce((SELECT sum(pl_eur) FROM pl p WHERE p.statement_id = c.statement_id), 0.0) AS realized_pl_eur,
+       coalesce((SELECT sum(amount_eur) FROM dividends d WHERE d.statement_id = c.statement_id), 0.0) AS dividends_eur,
+       coalesce((SELECT sum(amount_eur) FROM withholding w WHERE w.statement_id = c.statement_id), 0.0) AS withholding_eur,
+       coalesce((SELECT sum(received_eur) FROM interest i WHERE i.statement_id = c.statement_id), 0.0) AS interest_received_eur,
+       coalesce((SELECT sum(paid_eur) FROM interest i WHERE i.statement_id = c.statement_id), 0.0) AS interest_paid_eur
+FROM chosen c"""
+CATALOG_COVERAGE_SQL = """
+WITH reg AS (SELECT DISTINCT statement_id, source FROM statement_catalog),
+csv AS (SELECT DISTINCT statement_id FROM statement_lines),
+led AS (SELECT statement_id FROM trade_ledger UNION SELECT statement_id FROM cash_ledger),
+allk AS (SELECT statement_id FROM reg UNION SELECT statement_id FROM csv UNION SELECT statement_id FROM led),
+flags AS (SELECT a.statement_id, r.source, c.statement_id IS NOT NULL AS in_csv, l.statement_id IS NOT NULL AS in_ledger
+          FROM allk a LEFT JOIN reg r USING (statement_id) LEFT JOIN csv c USING (statement_id)
+          LEFT JOIN led l USING (statement_id))
+SELECT statement_id, CASE
+    WHEN source IS NULL THEN 'unregistered'
+    WHEN source = 'csv' AND NOT in_csv AND in_ledger THEN 'wrong_source'
+    WHEN source = 'ledger' AND NOT in_ledger AND in_csv THEN 'wrong_source'
+    WHEN source = 'csv' AND NOT in_csv THEN 'no_content'
+    WHEN source = 'ledger' AND NOT in_ledger THEN 'no_content'
+    WHEN source NOT IN ('csv', 'ledger') THEN 'no_content' END AS issue
+FROM flags WHERE issue IS NOT NULL"""
