@@ -8,6 +8,8 @@ and the split is a per-row expression that runs inside whole-stage codegen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +22,15 @@ _FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and one trailing carriage return."""
-    no_bom = F.regexp_replace(line, "^" + BYTE_ORDER_MARK, "")
-    return F.regexp_replace(no_bom, "\r$", "")
+    no_bom = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2), F.length(line))).otherwise(line)
+    return F.when(no_bom.endswith("\r"), F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
+
+
+def leading_field_in(clean: Column, names) -> Column:
+    """Cheap test that the first field may be one of ``names`` (a superset of the
+    exact test on the parsed record, used to skip parsing other lines)."""
+    alts = "|".join(re.escape(n) for n in names)
+    return clean.rlike(f'^"?(?:{alts})"?(?:,|$)')
 
 
 def _unquote(field: Column) -> Column:

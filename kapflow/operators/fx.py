@@ -53,6 +53,10 @@ def rate_gaps(fx_rates: DataFrame, min_days: int = 5) -> DataFrame:
                     days.cast("int").alias("days")))
 
 
+# Filled-table sizes already measured in this process, by the plan of the quote table.
+_MEASURED: dict[int, int] = {}
+
+
 class RateBook:
     """Filled rates plus a size-checked join to attach a rate to ledger rows."""
 
@@ -60,23 +64,27 @@ class RateBook:
         self.fx_rates = fx_rates
         self.filled = fill_rates(fx_rates)
         self.broadcast_rows = broadcast_rows
-        self._rows: int | None = None
+        self._side: DataFrame | None = None
 
     def filled_rows(self) -> int:
         """Exact row count of the filled table, from one small aggregate of the quotes."""
-        if self._rows is None:
+        key = self.fx_rates.semanticHash()
+        if key not in _MEASURED:
             span = (distinct_quotes(self.fx_rates).groupBy("currency")
                     .agg((F.datediff(F.max("rate_date"), F.min("rate_date")) + 1).alias("days")))
-            self._rows = int(span.agg(F.coalesce(F.sum("days"), F.lit(0))).first()[0])
-        return self._rows
+            _MEASURED[key] = int(span.agg(F.coalesce(F.sum("days"), F.lit(0))).first()[0])
+        return _MEASURED[key]
 
     def lookup_side(self) -> DataFrame:
-        side = self.filled.select(F.col("currency").alias("_fx_currency"),
-                                  F.col("rate_date").alias("_fx_date"),
-                                  F.col("rate").alias("_fx_rate"))
-        if self.filled_rows() <= self.broadcast_rows:
-            side = F.broadcast(side)
-        return side
+        """The filled table renamed for joining; broadcast when its measured size allows."""
+        if self._side is None:
+            side = self.filled.select(F.col("currency").alias("_fx_currency"),
+                                      F.col("rate_date").alias("_fx_date"),
+                                      F.col("rate").alias("_fx_rate"))
+            if self.filled_rows() <= self.broadcast_rows:
+                side = F.broadcast(side)
+            self._side = side
+        return self._side
 
     def attach(self, df: DataFrame, currency: str, on_date: Column | str, rate_col: str = "rate") -> DataFrame:
         """Add ``rate_col``: 1 for EUR, the filled rate of (currency, date) or null."""

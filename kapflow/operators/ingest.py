@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kapflow.functions import numbers as N
-from kapflow.operators.statements import CASH_FIELDS, TRADE_FIELDS, TRADES, bound_records, field, scan_records
+from kapflow.operators.statements import CASH_FIELDS, TRADE_FIELDS, TRADES, bound_records, field
 
 S = "statement_id"
 CASH_SECTIONS = ("Dividends", "Withholding Tax", "871(m) Withholding", "Interest")
@@ -42,9 +42,9 @@ CASH_OUT = ["statement_id", "line_no", "section", "currency", "value_date", "des
 REJECT_OUT = ["statement_id", "line_no", "section", "reason"]
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_statements(statement_lines: DataFrame) -> DataFrame:
     """Typed rows of all kinds (see module doc), not yet written."""
-    b = bound_records(records, (TRADES,) + CASH_SECTIONS)
+    b = bound_records(statement_lines, (TRADES,) + CASH_SECTIONS)
     t = {name: field(src) for name, src in TRADE_FIELDS}
     c = {name: field(src) for name, src in CASH_FIELDS}
     is_trades = F.col("section") == TRADES
@@ -88,10 +88,6 @@ def parse_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("kind", out_kind).drop("row_kind")
 
 
-def parse_statements(statement_lines: DataFrame) -> DataFrame:
-    return parse_records(scan_records(statement_lines))
-
-
 @dataclass
 class ParsedStatements:
     """Readers over a written ingestion table."""

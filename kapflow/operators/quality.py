@@ -19,7 +19,7 @@ def repeated_rows(ledger: DataFrame, name: str) -> DataFrame:
             .select(F.lit(name).alias("ledger"), S, "line_no", "copies"))
 
 
-def subtotal_mismatches(records: DataFrame, tolerance: float = 0.005,
+def subtotal_mismatches(statement_lines: DataFrame, tolerance: float = 0.005,
                         block_width: int = BLOCK_WIDTH) -> DataFrame:
     """Trades SubTotal records whose Realized P/L differs from the sum of the Data
     records since the previous SubTotal or Total (or the section start).
@@ -27,7 +27,7 @@ def subtotal_mismatches(records: DataFrame, tolerance: float = 0.005,
     Groups are numbered by a running count of summary records in file order,
     computed block-wise so a huge statement stays parallel.
     """
-    b = bound_records(records, [TRADES])
+    b = bound_records(statement_lines, [TRADES])
     kind = field("Header")
     pl = F.coalesce(N.decimal(field("Realized P/L")), F.lit(0.0))
     rows = (b.select(S, "line_no", kind.alias("kind"), pl.alias("pl"),

@@ -18,17 +18,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kapflow.functions.csvtext import clean_line, comma_pieces, csv_fields
+from kapflow.functions.csvtext import clean_line, comma_pieces, csv_fields, leading_field_in
 
 S = "statement_id"
 TRADES = "Trades"
 
 
-def scan_records(statement_lines: DataFrame) -> DataFrame:
-    """``(statement_id, line_no, fields)`` for every non-blank line."""
-    cleaned = statement_lines.select(S, "line_no", clean_line(F.col("line")).alias("_line"))
-    return (cleaned.filter(F.col("_line") != "")
-            .select(S, "line_no", csv_fields(F.col("_line")).alias("fields")))
+def scan_records(statement_lines: DataFrame, keep: Column | None = None) -> DataFrame:
+    """``(statement_id, line_no, fields)`` for every non-blank line.
+
+    ``keep`` is an optional cheap test on the cleaned line (column ``_line``)
+    applied before the split. The split runs inside a generator, so later
+    filters on the fields stay above it and each line is split exactly once.
+    """
+    cleaned = (statement_lines.select(S, "line_no", clean_line(F.col("line")).alias("_line"))
+               .filter(F.col("_line") != ""))
+    if keep is not None:
+        cleaned = cleaned.filter(keep)
+    one = F.array(F.struct(csv_fields(F.col("_line")).alias("fields")))
+    return cleaned.select(S, "line_no", F.inline(one))
+
+
+def section_lines(statement_lines: DataFrame, sections: Sequence[str], headers_only: bool = False) -> DataFrame:
+    """Records of the named sections, each with ``section`` and ``row_kind``."""
+    keep = leading_field_in(F.col("_line"), sections)
+    if headers_only:
+        keep = keep & F.col("_line").contains("Header")
+    r = with_section(scan_records(statement_lines, keep)).filter(F.col("section").isin(*sections))
+    return r.filter(F.col("row_kind") == "Header") if headers_only else r
 
 
 def with_section(records: DataFrame) -> DataFrame:
@@ -42,9 +59,8 @@ def statement_width(statement_lines: DataFrame) -> DataFrame:
             .agg(F.max(comma_pieces(F.col("line"))).cast("int").alias("max_fields")))
 
 
-def section_records(records: DataFrame, name: str) -> DataFrame:
-    r = with_section(records)
-    return r.filter(F.col("section") == name).select(S, "line_no", "row_kind", "fields")
+def section_records(statement_lines: DataFrame, name: str) -> DataFrame:
+    return section_lines(statement_lines, [name]).select(S, "line_no", "row_kind", "fields")
 
 
 def prune_empty_columns(records: DataFrame) -> DataFrame:
@@ -58,23 +74,22 @@ def prune_empty_columns(records: DataFrame) -> DataFrame:
     return kept.withColumn("width", F.size("kept").cast("int"))
 
 
-def first_headers(records: DataFrame, sections: Sequence[str]) -> DataFrame:
+def first_headers(statement_lines: DataFrame, sections: Sequence[str]) -> DataFrame:
     """First header record per (statement_id, section)."""
-    r = with_section(records)
-    heads = r.filter((F.col("row_kind") == "Header") & F.col("section").isin(*sections))
+    heads = section_lines(statement_lines, sections, headers_only=True)
     return heads.groupBy(S, "section").agg(
         F.min("line_no").alias("header_line_no"),
         F.min_by("fields", F.col("line_no")).alias("header"))
 
 
-def bound_records(records: DataFrame, sections: Sequence[str]) -> DataFrame:
+def bound_records(statement_lines: DataFrame, sections: Sequence[str]) -> DataFrame:
     """Records after their section's first header, carrying that header.
 
     The join is on (statement_id, section): one header row per key, so a
     statement with many records only repeats its small header array.
     """
-    r = with_section(records).filter(F.col("section").isin(*sections))
-    heads = first_headers(records, sections)
+    r = section_lines(statement_lines, sections)
+    heads = first_headers(statement_lines, sections)
     return r.join(heads, [S, "section"]).filter(F.col("line_no") > F.col("header_line_no"))
 
 
@@ -108,9 +123,9 @@ CASH_FIELDS = (
 )
 
 
-def promote_trade_header(records: DataFrame) -> DataFrame:
+def promote_trade_header(statement_lines: DataFrame) -> DataFrame:
     """Trades records after the first header with their fields bound by name (raw text)."""
-    b = bound_records(records, [TRADES])
+    b = bound_records(statement_lines, [TRADES])
     names = ["row_kind", "asset_category", "currency", "symbol", "date_time", "quantity", "realized_pl", "code"]
     lookup = dict(TRADE_FIELDS)
     return b.select(S, "line_no", *[field(lookup[n]).alias(n) for n in names])

@@ -30,7 +30,7 @@ def statement_width(spark: SparkSession, folder: str) -> DataFrame:
 
 def section_select(spark: SparkSession, folder: str, name: str = "Dividends") -> DataFrame:
     """Records of one named section, header and summary rows included."""
-    return statements.section_records(_records(spark, folder), name)
+    return statements.section_records(read_table(spark, folder, "statement_lines"), name)
 
 
 def prune_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def prune_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def promote_header(spark: SparkSession, folder: str) -> DataFrame:
     """Trades records with fields bound to the names of the section's first header."""
-    return statements.promote_trade_header(_records(spark, folder))
+    return statements.promote_trade_header(read_table(spark, folder, "statement_lines"))
 
 
 def section_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def section_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_subtotal_check(spark: SparkSession, folder: str) -> DataFrame:
     """Trades SubTotal lines that disagree with the data lines they sum."""
-    return quality.subtotal_mismatches(_records(spark, folder))
+    return quality.subtotal_mismatches(read_table(spark, folder, "statement_lines"))
 
 
 def ingest_all(spark: SparkSession, folder: str, out: str | None = None) -> ParsedStatements:

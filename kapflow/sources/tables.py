@@ -36,8 +36,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables keyed by (statement_id, line_no); a small scan of them is spread on that key.
+LINE_KEYED = ("statement_lines", "trade_ledger", "cash_ledger")
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the session has cores.
+
+    A large input already has many splits and is left alone, so this costs
+    nothing at scale. A small file (one or two row groups) would otherwise run
+    its parsing in one or two tasks. The hash key is deterministic, so a retried
+    task sees the same rows, and it is the key that repeat removal groups on.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if name in LINE_KEYED:
+        df = spread(df, ["statement_id", "line_no"])
+    return df
 
 
 @dataclass
