@@ -94,7 +94,8 @@ class RateBook:
         joined = keyed.join(side, (F.col(currency) == side["_fx_currency"]) & (F.col("_fx_day") == side["_fx_date"]),
                             "left")
         rate = F.when(F.col(currency) == "EUR", F.lit(1.0)).otherwise(F.col("_fx_rate"))
-        return joined.withColumn(rate_col, rate).drop("_fx_currency", "_fx_date", "_fx_rate", "_fx_day")
+        keep = [F.col(c) for c in df.columns if c != rate_col]
+        return joined.select(*keep, rate.alias(rate_col))
 
     def convert(self, df: DataFrame, currency: str, on_date: Column | str, rate_col: str = "rate") -> DataFrame:
         """Rows that have a rate, with ``rate_col`` attached."""

@@ -26,9 +26,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: dic
     Sums over no rows are 0."""
     keys = list(keys)
     blk = "_blk"
-    staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block_width)))
-    for name, value in values.items():
-        staged = staged.withColumn(f"_v_{name}", value)
+    staged = df.withColumns({blk: F.floor(F.col(order_col) / F.lit(block_width)),
+                             **{f"_v_{name}": value for name, value in values.items()}})
 
     totals = staged.groupBy(*keys, blk).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
@@ -37,11 +36,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: dic
 
     upto = 0 if inclusive else -1
     inside = Window.partitionBy(*keys, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
-    for name in values:
-        staged = staged.withColumn(f"_i_{name}", F.coalesce(F.sum(f"_v_{name}").over(inside), F.lit(0)))
-
+    staged = staged.withColumns({f"_i_{name}": F.coalesce(F.sum(f"_v_{name}").over(inside), F.lit(0))
+                                 for name in values})
     joined = staged.join(offsets, keys + [blk], "inner")
-    for name in values:
-        joined = joined.withColumn(name, F.col(f"_o_{name}") + F.col(f"_i_{name}"))
-    drop = [blk] + [f"_{p}_{n}" for n in values for p in ("v", "i", "o")]
-    return joined.drop(*drop)
+    keep = [F.col(c) for c in df.columns if c not in values]
+    return joined.select(*keep, *[(F.col(f"_o_{n}") + F.col(f"_i_{n}")).alias(n) for n in values])

@@ -105,18 +105,16 @@ def statement_figures(book: LedgerBook, pattern: str = DOMESTIC_OPTION_PATTERN,
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in _FIGURES],
         F.coalesce(F.max("has_options"), F.lit(False)).alias("has_options"))
     has = F.col("has_options")
-    cfd_div = F.when(F.col("cfd_label") == "CFDs", F.col("dividends_cfds")).otherwise(F.lit(0.0))
-    figures = (folded
-               .withColumn("dom_opt", F.when(has, F.col("dom_trips")).otherwise(F.lit(0.0)))
-               .withColumn("cfd_dividends", cfd_div)
-               .withColumn("line_18", F.col("interest_received_eur") + F.col("dom_opt"))
-               .withColumn("line_22", F.when(has, F.col("futures_loss") + F.col("option_trip_losses"))
-                           .otherwise(F.lit(0.0)))
-               .withColumn("opt_prem", F.when(has, F.col("option_trip_gains") - F.col("dom_opt"))
-                           .otherwise(F.lit(0.0))))
-    line_19 = (F.col("line_20") + F.col("line_22") + F.col("line_23") + F.col("opt_prem")
+    dom_opt = F.when(has, F.col("dom_trips")).otherwise(F.lit(0.0))
+    line_22 = F.when(has, F.col("futures_loss") + F.col("option_trip_losses")).otherwise(F.lit(0.0))
+    opt_prem = F.when(has, F.col("option_trip_gains") - dom_opt).otherwise(F.lit(0.0))
+    line_19 = (F.col("line_20") + line_22 + F.col("line_23") + opt_prem
                + F.col("dividends_eur") - F.col("dividends_de_eur"))
-    return figures.withColumn("line_19", line_19)
+    return folded.select(
+        "*", dom_opt.alias("dom_opt"),
+        F.when(F.col("cfd_label") == "CFDs", F.col("dividends_cfds")).otherwise(F.lit(0.0)).alias("cfd_dividends"),
+        (F.col("interest_received_eur") + dom_opt).alias("line_18"),
+        line_22.alias("line_22"), opt_prem.alias("opt_prem"), line_19.alias("line_19"))
 
 
 def asset_labels(book: LedgerBook) -> DataFrame:
@@ -166,8 +164,8 @@ def form_lines(book: LedgerBook, include_cfd: bool = False) -> DataFrame:
     """One row per statement with columns line_18 ... line_23."""
     f = statement_figures(book)
     if include_cfd:
-        f = (f.withColumn("line_22", F.col("line_22") + F.col("cfd_losses"))
-             .withColumn("line_19", F.col("line_19") + F.col("cfd_gains") + F.col("cfd_dividends")))
+        f = f.withColumns({"line_22": F.col("line_22") + F.col("cfd_losses"),
+                           "line_19": F.col("line_19") + F.col("cfd_gains") + F.col("cfd_dividends")})
     return f.select(S, *[col for _, col in FORM_LINES])
 
 

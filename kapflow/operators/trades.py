@@ -48,10 +48,10 @@ def asset_split(rows: DataFrame, category_rows: DataFrame) -> DataFrame:
     pieces = category_pieces(category_rows)
     cat = F.col("asset_category")
     split = (F.col("_pieces") == 2) & cat.contains("-")
-    return (rows.join(pieces, S, "left")
-            .withColumn("asset", F.when(split, F.substring_index(cat, "-", 1)).otherwise(cat))
-            .withColumn("category", F.when(split, F.substring_index(cat, "-", -1)))
-            .drop("_pieces"))
+    keep = [F.col(c) for c in rows.columns if c not in ("asset", "category")]
+    return rows.join(pieces, S, "left").select(
+        *keep, F.when(split, F.substring_index(cat, "-", 1)).otherwise(cat).alias("asset"),
+        F.when(split, F.substring_index(cat, "-", -1)).alias("category"))
 
 
 def classed_rows(realized: DataFrame) -> DataFrame:
@@ -68,9 +68,7 @@ def convert_trades(realized: DataFrame, rates: RateBook) -> DataFrame:
     dated = realized.withColumn("trade_date", F.to_date("trade_ts"))
     conv = rates.convert(dated, "currency", "trade_date")
     pl = F.col("realized_pl") / F.col("rate")
-    return (conv.withColumn("pl_eur", pl)
-            .withColumn("profit_eur", gain_part(F.col("pl_eur")))
-            .withColumn("loss_eur", loss_part(F.col("pl_eur"))))
+    return conv.select("*", pl.alias("pl_eur"), gain_part(pl).alias("profit_eur"), loss_part(pl).alias("loss_eur"))
 
 
 def _pl_sums():

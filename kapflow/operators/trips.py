@@ -112,6 +112,16 @@ def unmatched_closes(trip_rows: DataFrame) -> DataFrame:
     return stats.filter(F.col("_opens") == 0).drop("_opens")
 
 
+def mixed_symbol_trips(trip_rows: DataFrame) -> DataFrame:
+    """Trips whose rows name more than one symbol: positions that file order merged."""
+    named = trip_rows.filter(F.col("symbol").isNotNull())
+    stats = named.groupBy(S, "asset_class", "trip_id").agg(
+        F.countDistinct("symbol").alias("symbols"),
+        F.count(F.lit(1)).alias("named_rows"),
+        F.sum("pnl_eur").alias("pnl_eur"))
+    return stats.filter(F.col("symbols") > 1)
+
+
 def domestic_trip_pnl(trips: DataFrame, pattern: str = DOMESTIC_OPTION_PATTERN) -> DataFrame:
     """Per statement, net result of option trips whose symbol matches ``pattern``."""
     hit = (F.col("asset_class") == "options") & F.coalesce(F.col("symbol").rlike(pattern), F.lit(False))

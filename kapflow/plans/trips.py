@@ -57,6 +57,12 @@ def unmatched_closes(spark: SparkSession, folder: str) -> DataFrame:
     return trips.unmatched_closes(ledger_book(spark, folder).trip_rows)
 
 
+def mixed_symbol_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Round trips that mix several symbols, for review of interleaved positions."""
+    return trips.mixed_symbol_trips(ledger_book(spark, folder).trip_rows).select(
+        S, "asset_class", "trip_id", "symbols", "named_rows", "pnl_eur")
+
+
 # Reference SQL (DuckDB dialect) over the shared ledger CTEs.
 
 
@@ -78,3 +84,7 @@ SELECT statement_id, asset_class, CAST(rank AS INTEGER) AS rank, trip_id, symbol
 UNMATCHED_CLOSES_SQL = LEDGER_CTES + """
 SELECT statement_id, asset_class, trip_id, count(*) AS n_trades, min(line_no) AS first_line_no
 FROM trip_rows GROUP BY ALL HAVING NOT bool_or(coalesce(starts_with(code, 'O'), false))"""
+MIXED_SYMBOL_TRIPS_SQL = LEDGER_CTES + """
+SELECT statement_id, asset_class, trip_id, count(DISTINCT symbol) AS symbols, count(*) AS named_rows,
+       sum(pnl_eur) AS pnl_eur
+FROM trip_rows WHERE symbol IS NOT NULL GROUP BY ALL HAVING count(DISTINCT symbol) > 1"""

@@ -43,6 +43,7 @@ CASES = {
     "first_trips_pnl": (trips.first_trips_pnl, trips.FIRST_TRIPS_PNL_SQL),
     "top_losing_trips": (trips.top_losing_trips, trips.TOP_LOSING_TRIPS_SQL),
     "unmatched_closes": (trips.unmatched_closes, trips.UNMATCHED_CLOSES_SQL),
+    "mixed_symbol_trips": (trips.mixed_symbol_trips, trips.MIXED_SYMBOL_TRIPS_SQL),
     "asset_labels": (form.asset_labels, form.ASSET_LABELS_SQL),
     "domestic_dividends": (form.domestic_dividends, form.DOMESTIC_DIVIDENDS_SQL),
     "domestic_option_pnl": (form.domestic_option_pnl, form.DOMESTIC_OPTION_PNL_SQL),

@@ -120,3 +120,16 @@ def test_summary_rows_decide_labels_even_when_late(spark, scratch):
     _land(late, scratch, "b")
     ledger_stream.start_realized_pl(spark, landing, rates, table, checkpoint).awaitTermination()
     assert [r["asset"] for r in ledger_stream.realized_pl_report(spark, table).collect()] == ["Stocks - Held"]
+
+
+def test_current_statements_rerun_changes_nothing(spark, data_dir, scratch):
+    from kapflow.plans.catalog import update_current_statements
+    cat = read_table(spark, f"{data_dir}/odd", "statement_catalog")
+    first = sorted(update_current_statements(spark, cat, scratch).collect())
+    again = sorted(update_current_statements(spark, cat, scratch).collect())
+    assert first == again
+    older = cat.filter(F.col("received_at") < F.lit(datetime.datetime(2020, 1, 1)))
+    fresh = f"{scratch}/fresh"
+    update_current_statements(spark, older, fresh)
+    later = sorted(update_current_statements(spark, cat, fresh).collect())
+    assert later == first
