@@ -45,9 +45,9 @@ def asset_classes(category: Column) -> Column:
     return F.filter(F.array(*hits), lambda c: c.isNotNull())
 
 
-def multiplier(asset_class: Column) -> Column:
+def multiplier(asset_class: Column, multipliers: dict[str, int] | None = None) -> Column:
     expr = None
-    for name, value in MULTIPLIERS.items():
+    for name, value in (multipliers or MULTIPLIERS).items():
         expr = (F.when(asset_class == name, F.lit(value)) if expr is None
                 else expr.when(asset_class == name, F.lit(value)))
     return expr

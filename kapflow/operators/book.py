@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kapflow.functions.codes import DOMESTIC_OPTION_PATTERN, HOME_COUNTRY, MULTIPLIERS
 from kapflow.operators import cash, trades, trips
 from kapflow.operators.fx import RateBook
 
@@ -22,14 +23,18 @@ S = "statement_id"
 class LedgerBook:
     def __init__(self, trade_ledger: DataFrame, cash_ledger: DataFrame, fx_rates: DataFrame,
                  category_rows: DataFrame | None = None, statements: DataFrame | None = None,
-                 trades_are_clean: bool = False):
+                 trades_are_clean: bool = False, multipliers: dict[str, int] | None = None,
+                 domestic_pattern: str = DOMESTIC_OPTION_PATTERN, home_country: str = HOME_COUNTRY):
         """``trade_ledger`` and ``cash_ledger`` follow the typed ledger layout.
 
         ``category_rows`` (statement_id, asset_category) decide where asset
         categories split; by default all trade ledger rows. ``statements`` is
         the list of statements that get a tax form; by default every statement
         of either ledger. ``trades_are_clean`` skips the summary-row and repeat
-        removal for rows that are already one per line.
+        removal for rows that are already one per line. ``multipliers`` (per
+        derivative class), ``domestic_pattern`` (option symbols counted as
+        German) and ``home_country`` (issuer country of domestic dividends)
+        default to the rules of the form.
         """
         self.trade_ledger = trade_ledger
         self.cash_ledger = cash_ledger
@@ -37,6 +42,9 @@ class LedgerBook:
         self._category_rows = category_rows
         self._statements = statements
         self._clean = trades_are_clean
+        self.multipliers = dict(multipliers or MULTIPLIERS)
+        self.domestic_pattern = domestic_pattern
+        self.home_country = home_country
 
     @cached_property
     def statements(self) -> DataFrame:
@@ -82,7 +90,7 @@ class LedgerBook:
 
     @cached_property
     def flows(self) -> DataFrame:
-        return trips.trade_cash_flow(self.classed, self.rates)
+        return trips.trade_cash_flow(self.classed, self.rates, self.multipliers)
 
     @cached_property
     def trip_rows(self) -> DataFrame:

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kapflow.functions.codes import DOMESTIC_OPTION_PATTERN, HOME_COUNTRY, LABEL_KEYWORDS, sum0
+from kapflow.functions.codes import LABEL_KEYWORDS, sum0
 from kapflow.operators.book import LedgerBook
 
 S = "statement_id"
@@ -75,14 +75,19 @@ _FIGURES = ["line_20", "line_23", "futures_loss", "cfd_gains", "cfd_losses", "di
             "option_trip_losses", "dom_trips"]
 
 
-def statement_figures(book: LedgerBook, pattern: str = DOMESTIC_OPTION_PATTERN,
-                      home: str = HOME_COUNTRY) -> DataFrame:
+def statement_figures(book: LedgerBook, first_trips: int | None = None) -> DataFrame:
     """One row per statement with every input figure of the form, missing ones 0.
 
+    Domestic option income is the net result of option trips whose symbol
+    matches the book's ``domestic_pattern``; with ``first_trips=n`` it is the
+    net result of the statement's first n option trips instead (for
+    statements whose symbols do not name the underlying).
+
     Each source is first reduced to one row per statement; the reduced rows
     are stacked and folded with a single aggregation on ``statement_id``
     instead of a chain of joins.
     """
+    pattern, home = book.domestic_pattern, book.home_country
     amt = F.col("amount_eur")
     div = book.dividends.groupBy(S).agg(
         F.sum(amt).alias("dividends_eur"),
@@ -90,7 +95,10 @@ def statement_figures(book: LedgerBook, pattern: str = DOMESTIC_OPTION_PATTERN,
         sum0(F.when(F.col("asset") == "CFDs", amt)).alias("dividends_cfds"))
     interest = book.interest.groupBy(S).agg(F.sum("received_eur").alias("interest_received_eur"))
     pnl = F.col("pnl_eur")
-    domestic = F.coalesce(F.col("symbol").rlike(pattern), F.lit(False))
+    if first_trips is None:
+        domestic = F.coalesce(F.col("symbol").rlike(pattern), F.lit(False))
+    else:
+        domestic = F.col("trip_id") < first_trips
     trips = (book.trips.filter(F.col("asset_class") == "options").groupBy(S).agg(
         sum0(F.when(pnl > 0, pnl)).alias("option_trip_gains"),
         sum0(F.when(pnl < 0, pnl)).alias("option_trip_losses"),
@@ -160,9 +168,9 @@ def cfd_adjustment(book: LedgerBook) -> DataFrame:
     return statement_figures(book).select(S, "cfd_gains", "cfd_losses", "cfd_dividends")
 
 
-def form_lines(book: LedgerBook, include_cfd: bool = False) -> DataFrame:
+def form_lines(book: LedgerBook, include_cfd: bool = False, first_trips: int | None = None) -> DataFrame:
     """One row per statement with columns line_18 ... line_23."""
-    f = statement_figures(book)
+    f = statement_figures(book, first_trips)
     if include_cfd:
         f = f.withColumns({"line_22": F.col("line_22") + F.col("cfd_losses"),
                            "line_19": F.col("line_19") + F.col("cfd_gains") + F.col("cfd_dividends")})
@@ -176,6 +184,6 @@ def unpivot_form(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return lines.select(*keys, F.inline(rows))
 
 
-def tax_form(book: LedgerBook, include_cfd: bool = False) -> DataFrame:
+def tax_form(book: LedgerBook, include_cfd: bool = False, first_trips: int | None = None) -> DataFrame:
     """Five ``(statement_id, name, value)`` rows per statement."""
-    return unpivot_form(form_lines(book, include_cfd))
+    return unpivot_form(form_lines(book, include_cfd, first_trips))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kapflow.functions.codes import DOMESTIC_OPTION_PATTERN, is_close, is_open, multiplier, sum0
+from kapflow.functions.codes import is_close, is_open, multiplier, sum0
 from kapflow.operators.fx import RateBook
 from kapflow.operators.running import BLOCK_WIDTH, running_sums
 
@@ -34,10 +34,10 @@ def _missing_reason():
             .when(F.col("rate").isNull(), F.lit("no_rate")))
 
 
-def trade_cash_flow(classed: DataFrame, rates: RateBook) -> DataFrame:
+def trade_cash_flow(classed: DataFrame, rates: RateBook, multipliers: dict[str, int] | None = None) -> DataFrame:
     """Classed rows with a complete price, quantity, fee and rate, with ``flow`` and ``pnl_eur``."""
     rows = _flow_inputs(classed, rates).filter(_missing_reason().isNull())
-    flow = (F.col("trade_price") * multiplier(F.col("asset_class")) * (-F.col("quantity"))
+    flow = (F.col("trade_price") * multiplier(F.col("asset_class"), multipliers) * (-F.col("quantity"))
             + F.col("comm_fee"))
     return (rows.withColumn("flow", flow)
             .withColumn("pnl_eur", F.col("flow") / F.col("rate")))
@@ -121,8 +121,3 @@ def mixed_symbol_trips(trip_rows: DataFrame) -> DataFrame:
         F.sum("pnl_eur").alias("pnl_eur"))
     return stats.filter(F.col("symbols") > 1)
 
-
-def domestic_trip_pnl(trips: DataFrame, pattern: str = DOMESTIC_OPTION_PATTERN) -> DataFrame:
-    """Per statement, net result of option trips whose symbol matches ``pattern``."""
-    hit = (F.col("asset_class") == "options") & F.coalesce(F.col("symbol").rlike(pattern), F.lit(False))
-    return trips.filter(hit).groupBy(S).agg(sum0(F.col("pnl_eur")).alias("dom_opt"))
