@@ -42,25 +42,19 @@ def _zero(df: DataFrame, *cols: str) -> DataFrame:
 def _labelled_assets(book: LedgerBook) -> DataFrame:
     """Per statement: the four labels and the P/L of the assets they name.
 
-    The per-asset summary holds a handful of rows per statement, so they are
-    gathered into one array per statement and the labels are picked from it
-    without further joins.
+    The labels are a per-statement aggregate joined back to the per-asset
+    summary, and the labelled assets' figures a second aggregate, so no
+    statement's rows are ever gathered in one place.
     """
-    assets = book.pl.groupBy(S).agg(F.collect_list(F.struct("asset", "profit_eur", "loss_eur")).alias("_a"))
-    names = F.transform("_a", lambda x: x["asset"])
-
-    def containing(key: str):
-        return lambda a: a.contains(key)
-
-    for name, key in LABEL_KEYWORDS:
-        assets = assets.withColumn(name, F.coalesce(F.array_min(F.filter(names, containing(key))), F.lit("")))
+    pl = book.pl
+    labels = pl.groupBy(S).agg(*[
+        F.coalesce(F.min(F.when(F.col("asset").contains(key), F.col("asset"))), F.lit("")).alias(name)
+        for name, key in LABEL_KEYWORDS])
 
     def picked(label: str, value: str):
-        hits = F.filter("_a", lambda x: x["asset"] == F.col(label))
-        return F.aggregate(hits, F.lit(0.0), lambda acc, x: acc + x[value])
+        return sum0(F.when(F.col("asset") == F.col(label), F.col(value)))
 
-    return assets.select(
-        S, *[name for name, _ in LABEL_KEYWORDS],
+    return pl.join(labels, S).groupBy(S, *[name for name, _ in LABEL_KEYWORDS]).agg(
         picked("stock_label", "profit_eur").alias("line_20"),
         picked("stock_label", "loss_eur").alias("line_23"),
         picked("futures_label", "loss_eur").alias("futures_loss"),
