@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kapflow.functions.codes import sum0
 from kapflow.operators import catalog, merge, tax
 from kapflow.operators.book import LedgerBook
-from kapflow.plans.ledger import LEDGER_CTES
+from kapflow.plans.ledger import LEDGER_CTES, ledger_book
 from kapflow.session import shared_dir
 from kapflow.sources.tables import load_tables, read_table
 
@@ -46,8 +46,7 @@ def _chosen_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _book(spark: SparkSession, folder: str, statements: DataFrame) -> LedgerBook:
-    t = load_tables(spark, folder)
-    return LedgerBook(t.trade_ledger, t.cash_ledger, t.fx_rates, statements=statements)
+    return ledger_book(spark, folder, statements=statements)
 
 
 def tax_form_current(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,15 +10,16 @@ from kapflow.operators import cash, quality, trades
 from kapflow.operators.book import LedgerBook
 from kapflow.operators.fx import RateBook, fill_rates, rate_gaps
 from kapflow.operators.reports import ordered_report, with_total_column, with_total_row
-from kapflow.sources.tables import load_tables, read_table
+from kapflow.sources.tables import read_table
 
 S = "statement_id"
 PL_VALUES = ["realized_pl", "pl_eur", "profit_eur", "loss_eur"]
 
 
-def ledger_book(spark: SparkSession, folder: str) -> LedgerBook:
-    t = load_tables(spark, folder)
-    return LedgerBook(t.trade_ledger, t.cash_ledger, t.fx_rates)
+def ledger_book(spark: SparkSession, folder: str, **options) -> LedgerBook:
+    """All reports of the typed ledgers in ``folder``; ``options`` go to ``LedgerBook``."""
+    return LedgerBook(read_table(spark, folder, "trade_ledger"), read_table(spark, folder, "cash_ledger"),
+                      read_table(spark, folder, "fx_rates"), **options)
 
 
 # Trade rows --------------------------------------------------------------------------------
