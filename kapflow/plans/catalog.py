@@ -57,17 +57,24 @@ def tax_form_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """How each form line changed between a restated statement and the one it replaced."""
+    """How each form line changed between a restated statement and the one it replaced.
+
+    The form is computed once for every statement of a pair; each pair is
+    laid out as two (role, statement) rows, joined to the form and folded
+    back with one aggregation.
+    """
     pairs = catalog.restated_pairs(read_table(spark, folder, "statement_catalog"), "ledger")
-    ids = (pairs.select(F.col("previous_statement_id").alias(S))
-           .union(pairs.select(F.col("current_statement_id").alias(S))))
-    form = tax.tax_form(_book(spark, folder, ids))
-    prev = form.select(F.col(S).alias("previous_statement_id"), "name", F.col("value").alias("previous_value"))
-    curr = form.select(F.col(S).alias("current_statement_id"), "name", F.col("value").alias("current_value"))
-    j = pairs.join(prev, "previous_statement_id").join(curr, ["current_statement_id", "name"])
-    return j.select("account_ref", "tax_year", "name", "previous_statement_id", "current_statement_id",
-                    "previous_value", "current_value",
-                    (F.col("current_value") - F.col("previous_value")).alias("change"))
+    keys = ["account_ref", "tax_year", "previous_statement_id", "current_statement_id"]
+    roles = pairs.select(*keys, F.inline(F.array(
+        F.struct(F.lit("previous").alias("role"), F.col("previous_statement_id").alias(S)),
+        F.struct(F.lit("current").alias("role"), F.col("current_statement_id").alias(S)))))
+    form = tax.tax_form(_book(spark, folder, roles.select(S)))
+    folded = roles.join(form, S).groupBy(*keys, "name").agg(
+        F.sum(F.when(F.col("role") == "previous", F.col("value"))).alias("previous_value"),
+        F.sum(F.when(F.col("role") == "current", F.col("value"))).alias("current_value"))
+    return folded.select("account_ref", "tax_year", "name", "previous_statement_id", "current_statement_id",
+                         "previous_value", "current_value",
+                         (F.col("current_value") - F.col("previous_value")).alias("change"))
 
 
 def account_year_income(spark: SparkSession, folder: str) -> DataFrame:
