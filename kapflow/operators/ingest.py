@@ -12,7 +12,9 @@ first header and types it. Each Data record ends in exactly one output:
 
 Trades SubTotal and Total rows are kept as ``summary`` rows with only their
 asset category, since categories of all Trades rows decide how asset labels
-split. Repeated headers and cash summary rows are dropped.
+split. Repeated headers and cash summary rows are dropped. A Data row before
+its section's first header has no named fields and so is rejected as well
+(its date does not parse).
 
 The outputs are written once as one table partitioned by ``kind``, so readers
 prune to the part they need and the parse is never recomputed.
@@ -44,7 +46,7 @@ REJECT_OUT = ["statement_id", "line_no", "section", "reason"]
 
 def parse_statements(statement_lines: DataFrame) -> DataFrame:
     """Typed rows of all kinds (see module doc), not yet written."""
-    b = bound_records(statement_lines, (TRADES,) + CASH_SECTIONS)
+    b = bound_records(statement_lines, (TRADES,) + CASH_SECTIONS, keep_unbound=True)
     t = {name: field(src) for name, src in TRADE_FIELDS}
     c = {name: field(src) for name, src in CASH_FIELDS}
     is_trades = F.col("section") == TRADES

@@ -82,15 +82,22 @@ def first_headers(statement_lines: DataFrame, sections: Sequence[str]) -> DataFr
         F.min_by("fields", F.col("line_no")).alias("header"))
 
 
-def bound_records(statement_lines: DataFrame, sections: Sequence[str]) -> DataFrame:
+def bound_records(statement_lines: DataFrame, sections: Sequence[str], keep_unbound: bool = False) -> DataFrame:
     """Records after their section's first header, carrying that header.
 
     The join is on (statement_id, section): one header row per key, so a
-    statement with many records only repeats its small header array.
+    statement with many records only repeats its small header array. With
+    ``keep_unbound``, records before the first header (or in a section without
+    one) stay too, with a null header, so every record is accounted for.
     """
     r = section_lines(statement_lines, sections)
     heads = first_headers(statement_lines, sections)
-    return r.join(heads, [S, "section"]).filter(F.col("line_no") > F.col("header_line_no"))
+    if not keep_unbound:
+        return r.join(heads, [S, "section"]).filter(F.col("line_no") > F.col("header_line_no"))
+    joined = r.join(heads, [S, "section"], "left")
+    later = F.col("line_no") > F.col("header_line_no")
+    return (joined.filter(F.col("header_line_no").isNull() | (F.col("line_no") != F.col("header_line_no")))
+            .withColumn("header", F.when(later, F.col("header"))))
 
 
 def field(name: str) -> Column:

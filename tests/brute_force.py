@@ -61,11 +61,10 @@ def ingest(rows):
         section, kind = f[0], (f[1] if len(f) > 1 else None)
         if section not in ("Trades",) + CASH_SECTIONS:
             continue
-        if (sid, section) not in heads:
-            if kind == "Header":
-                heads[(sid, section)] = f
+        if (sid, section) not in heads and kind == "Header":
+            heads[(sid, section)] = f
             continue
-        head = heads[(sid, section)]
+        head = heads.get((sid, section), [])
 
         def get(name):
             if name not in head:

@@ -28,6 +28,8 @@ ODD_LINES = [
     (2, 1, "Dividends,Header,Currency,Date,Description,Amount"),
     (2, 2, "Dividends,Data,EUR,2020-03-06,X (DE1) Cash Dividend,20"),
     (2, 3, "Dividends,Data,EUR,2020-03-06,,20"),
+    (3, 1, 'Trades,Data,Stocks,USD,X,"2020-03-02, 10:00:00",1,1,0,0,0,O'),
+    (3, 2, "Interest,Data,USD,2020-03-02,before any header,1"),
 ]
 
 
@@ -58,7 +60,7 @@ def test_odd_lines_ingest(spark, scratch):
     check_against_brute_force(spark, ODD_LINES, scratch)
     want_t, _, want_r = brute_force.ingest(ODD_LINES)
     assert want_r == {(1, 5): "bad_quantity", (1, 6): "bad_number", (1, 7): "bad_date",
-                      (1, 15): "bad_date", (1, 16): "bad_number"}
+                      (1, 15): "bad_date", (1, 16): "bad_number", (3, 1): "bad_date", (3, 2): "bad_date"}
     assert want_t[(1, 2)][4] == 1000
 
 
