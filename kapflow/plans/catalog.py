@@ -56,6 +56,18 @@ def tax_form_current(spark: SparkSession, folder: str) -> DataFrame:
     return tax.unpivot_form(chosen.join(lines, S), ["account_ref", "tax_year", S])
 
 
+def form_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's form lines across tax years, from the current statement of each year,
+    with the change against the account's previous year that has a current statement."""
+    from pyspark.sql import Window
+    lines = tax_form_current(spark, folder)
+    w = Window.partitionBy("account_ref", "name").orderBy("tax_year")
+    prior = F.lag("value").over(w)
+    return lines.select("account_ref", "name", "tax_year", "statement_id", "value",
+                        F.lag("tax_year").over(w).alias("prior_year"),
+                        (F.col("value") - prior).alias("change"))
+
+
 def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
     """How each form line changed between a restated statement and the one it replaced.
 
@@ -157,3 +169,10 @@ SELECT statement_id, CASE
     WHEN source = 'ledger' AND NOT in_ledger THEN 'no_content'
     WHEN source NOT IN ('csv', 'ledger') THEN 'no_content' END AS issue
 FROM flags WHERE issue IS NOT NULL"""
+FORM_LINE_HISTORY_SQL = TAX_FORM_CURRENT_SQL.replace(
+    "\nSELECT account_ref, tax_year, statement_id, 'Line 18' AS name",
+    "\n, cur_rows AS (SELECT account_ref, tax_year, statement_id, 'Line 18' AS name", 1) + """)
+SELECT account_ref, name, tax_year, statement_id, value,
+       lag(tax_year) OVER (PARTITION BY account_ref, name ORDER BY tax_year) AS prior_year,
+       value - lag(value) OVER (PARTITION BY account_ref, name ORDER BY tax_year) AS change
+FROM cur_rows"""

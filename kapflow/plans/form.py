@@ -71,6 +71,15 @@ def forex_basis(spark: SparkSession, folder: str) -> DataFrame:
         S, "asset", "currency", "open_position", "pl_forex_eur")
 
 
+def forex_exposure_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Open basis per statement and currency across assets, native and in EUR."""
+    from pyspark.sql import functions as F
+    basis = forex.forex_basis(ledger_book(spark, folder))
+    return basis.groupBy(S, "currency").agg(
+        F.sum("open_position").alias("open_position"), F.sum("pl_forex_eur").alias("pl_forex_eur"),
+        F.count(F.lit(1)).alias("assets"))
+
+
 def forex_avg_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Mean EUR value of one currency unit over each asset's trades."""
     return forex.forex_avg_rate(ledger_book(spark, folder))
@@ -132,3 +141,7 @@ FOREX_REPORT_SQL = FOREX_PNL_SQL.replace("SELECT * FROM fx", """
 SELECT * FROM fx UNION ALL
 SELECT statement_id, 'Column_Total', 'Column_Total', sum(avg_rate), sum(pl_forex_eur), sum(open_position),
        sum(pl_forex_adj_eur) FROM fx GROUP BY statement_id""")
+FOREX_EXPOSURE_BY_CURRENCY_SQL = FOREX_BASIS_SQL.replace(
+    "\nSELECT statement_id, asset, currency,", "\n, b AS (SELECT statement_id, asset, currency,", 1) + """)
+SELECT statement_id, currency, sum(open_position) AS open_position, sum(pl_forex_eur) AS pl_forex_eur,
+       count(*) AS assets FROM b GROUP BY ALL"""

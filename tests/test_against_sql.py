@@ -64,6 +64,8 @@ CASES = {
     "tax_form_current": (catalog.tax_form_current, catalog.TAX_FORM_CURRENT_SQL),
     "restatement_diff": (catalog.restatement_diff, catalog.RESTATEMENT_DIFF_SQL),
     "account_year_income": (catalog.account_year_income, catalog.ACCOUNT_YEAR_INCOME_SQL),
+    "form_line_history": (catalog.form_line_history, catalog.FORM_LINE_HISTORY_SQL),
+    "forex_exposure_by_currency": (form.forex_exposure_by_currency, form.FOREX_EXPOSURE_BY_CURRENCY_SQL),
 }
 
 
