@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import dividend_asset, issuer_country, security_symbol, sum0
-from kapflow.operators.fx import RateBook
+from kapflow.operators.fx import RateBook, to_eur
 
 S = "statement_id"
 CASH_COLUMNS = ["statement_id", "line_no", "section", "currency", "value_date", "description", "amount"]
@@ -49,7 +49,7 @@ def withholding_union(cash_ledger: DataFrame) -> DataFrame:
 
 def _converted(rows: DataFrame, rates: RateBook) -> DataFrame:
     conv = rates.convert(rows, "currency", "value_date")
-    return conv.withColumn("amount_eur", F.col("amount") / F.col("rate"))
+    return conv.withColumn("amount_eur", to_eur(F.col("amount"), F.col("rate")))
 
 
 def summary_by_security(rows: DataFrame, rates: RateBook) -> DataFrame:

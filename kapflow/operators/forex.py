@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kapflow.functions.numbers import round_cents_half_even
 from kapflow.operators.book import LedgerBook
+from kapflow.operators.fx import to_eur
 
 S = "statement_id"
 
@@ -28,12 +29,12 @@ def forex_basis(book: LedgerBook) -> DataFrame:
     basis = F.coalesce(F.col("basis"), F.lit(0.0))
     return _rated(book).groupBy(S, "asset", "currency").agg(
         F.coalesce(F.sum(round_cents_half_even(basis)), F.lit(0.0)).alias("open_position"),
-        F.coalesce(F.sum(round_cents_half_even(basis / F.col("rate"))), F.lit(0.0)).alias("pl_forex_eur"),
+        F.coalesce(F.sum(round_cents_half_even(to_eur(basis, F.col("rate")))), F.lit(0.0)).alias("pl_forex_eur"),
     )
 
 
 def forex_avg_rate(book: LedgerBook) -> DataFrame:
-    return _rated(book).groupBy(S, "asset").agg(F.avg(1.0 / F.col("rate")).alias("avg_rate"))
+    return _rated(book).groupBy(S, "asset").agg(F.avg(to_eur(F.lit(1.0), F.col("rate"))).alias("avg_rate"))
 
 
 def forex_pnl(book: LedgerBook) -> DataFrame:

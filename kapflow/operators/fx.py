@@ -21,6 +21,11 @@ from pyspark.sql import functions as F
 BROADCAST_RATE_ROWS = 4_000_000
 
 
+def to_eur(amount: Column, rate: Column) -> Column:
+    """``amount / rate``; null rather than a failed job when a quote is zero."""
+    return F.try_divide(amount, rate)
+
+
 def distinct_quotes(fx_rates: DataFrame) -> DataFrame:
     return fx_rates.select("currency", "rate_date", "rate").dropDuplicates(["currency", "rate_date"])
 

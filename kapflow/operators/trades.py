@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import asset_classes, gain_part, is_close, loss_part, sum0
-from kapflow.operators.fx import RateBook
+from kapflow.operators.fx import RateBook, to_eur
 
 S = "statement_id"
 TRADE_COLUMNS = ["statement_id", "line_no", "asset_category", "currency", "symbol", "trade_ts",
@@ -67,7 +67,7 @@ def convert_trades(realized: DataFrame, rates: RateBook) -> DataFrame:
     """Realized rows with a rate on their trade date, with ``pl_eur`` and its sign split."""
     dated = realized.withColumn("trade_date", F.to_date("trade_ts"))
     conv = rates.convert(dated, "currency", "trade_date")
-    pl = F.col("realized_pl") / F.col("rate")
+    pl = to_eur(F.col("realized_pl"), F.col("rate"))
     return conv.select("*", pl.alias("pl_eur"), gain_part(pl).alias("profit_eur"), loss_part(pl).alias("loss_eur"))
 
 

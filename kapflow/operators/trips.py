@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import is_close, is_open, multiplier, sum0
-from kapflow.operators.fx import RateBook
+from kapflow.operators.fx import RateBook, to_eur
 from kapflow.operators.running import BLOCK_WIDTH, running_sums
 
 S = "statement_id"
@@ -37,10 +37,10 @@ def _missing_reason():
 def trade_cash_flow(classed: DataFrame, rates: RateBook, multipliers: dict[str, int] | None = None) -> DataFrame:
     """Classed rows with a complete price, quantity, fee and rate, with ``flow`` and ``pnl_eur``."""
     rows = _flow_inputs(classed, rates).filter(_missing_reason().isNull())
-    flow = (F.col("trade_price") * multiplier(F.col("asset_class"), multipliers) * (-F.col("quantity"))
+    flow = (F.col("trade_price") * multiplier(F.col("asset_class"), multipliers) * (-F.col("quantity").cast("double"))
             + F.col("comm_fee"))
     return (rows.withColumn("flow", flow)
-            .withColumn("pnl_eur", F.col("flow") / F.col("rate")))
+            .withColumn("pnl_eur", to_eur(F.col("flow"), F.col("rate"))))
 
 
 def trade_cash_flow_rejects(classed: DataFrame, rates: RateBook) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import gain_part, loss_part
-from kapflow.operators.fx import RateBook
+from kapflow.operators.fx import RateBook, to_eur
 from kapflow.operators.trades import asset_split
 from kapflow.session import shared_dir
 from kapflow.sources.tables import SCHEMAS, read_table
@@ -31,7 +31,7 @@ def partial_sums(rows: DataFrame, rates: RateBook) -> DataFrame:
     dated = rows.withColumn("trade_date", F.to_date("trade_ts"))
     rated = rates.attach(dated, "currency", "trade_date")
     ok = (F.col("row_kind") == "Data") & F.col("realized_pl").isNotNull() & F.col("rate").isNotNull()
-    pl = F.col("realized_pl") / F.col("rate")
+    pl = to_eur(F.col("realized_pl"), F.col("rate"))
     return rated.groupBy(S, "asset_category").agg(
         F.sum(F.when(ok, F.col("realized_pl"))).alias("realized_pl"),
         F.sum(F.when(ok, pl)).alias("pl_eur"),
