@@ -29,12 +29,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="kapflow", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("input", help="folder holding <table>.parquet inputs")
-    parser.add_argument("output", help="where to write the result")
+    parser.add_argument("output", help="new folder for the result (must not exist)")
     parser.add_argument("--format", default="parquet")
     args = parser.parse_args(argv)
     spark = build_session()
     result = find_job(args.job)(spark, args.input)
-    result.write.mode("overwrite").format(args.format).option("header", "true").save(args.output)
+    result.write.format(args.format).option("header", "true").save(args.output)
 
 
 if __name__ == "__main__":

@@ -1,0 +1,63 @@
+"""Replacing written output without deleting anything.
+
+A folder that receives repeated writes (a keyed table, a set of reports, a
+stream's batches) keeps a small commit log, ``<folder>/_commits``. Every write
+goes to a new, uniquely named subfolder, and only after it succeeded is a
+row naming it appended to the log. Readers take the latest committed write
+per slot. A write that failed half way is simply never named, a rerun adds a
+newer entry, and no earlier file is ever removed or overwritten.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "slot string, version bigint, location string"
+
+
+def new_location(folder: str, slot: str) -> str:
+    """A fresh subfolder for the next write of ``slot``."""
+    return f"{folder.rstrip('/')}/{slot}/{uuid.uuid4().hex}"
+
+
+def log(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{folder.rstrip('/')}/_commits")
+    except Exception:
+        return None
+
+
+def latest(spark: SparkSession, folder: str, slot: str) -> tuple[int, str] | None:
+    """(version, location) of the newest committed write of ``slot``, or None."""
+    entries = log(spark, folder)
+    if entries is None:
+        return None
+    row = (entries.filter(F.col("slot") == slot)
+           .agg(F.max_by(F.struct("version", "location"), F.col("version")).alias("w")).first())
+    if row is None or row["w"] is None:
+        return None
+    return int(row["w"]["version"]), row["w"]["location"]
+
+
+def next_version(spark: SparkSession, folder: str, slot: str) -> int:
+    current = latest(spark, folder, slot)
+    return 0 if current is None else current[0] + 1
+
+
+def commit(spark: SparkSession, folder: str, entries: list[tuple[str, int, str]]) -> None:
+    """Append (slot, version, location) rows once their writes have succeeded."""
+    (spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{folder.rstrip('/')}/_commits"))
+
+
+def committed_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest committed location of every slot, as (slot, version, location) rows."""
+    entries = log(spark, folder)
+    if entries is None:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return entries.groupBy("slot").agg(
+        F.max("version").alias("version"),
+        F.max_by("location", F.col("version")).alias("location"))

@@ -120,8 +120,8 @@ class ParsedStatements:
 
 
 def write_parsed(parsed: DataFrame, path: str) -> None:
-    """Write (replace) the ingestion table at ``path``, partitioned by kind."""
-    parsed.write.mode("overwrite").partitionBy("kind").parquet(path)
+    """Write the ingestion table to the new folder ``path``, partitioned by kind."""
+    parsed.write.partitionBy("kind").parquet(path)
 
 
 def read_parsed(spark: SparkSession, path: str) -> ParsedStatements:

@@ -1,12 +1,11 @@
 """Keyed tables that take upserts: insert new keys, replace existing ones.
 
 Plain Parquet has no MERGE, so a keyed table is a series of complete
-snapshots, ``<path>/v=<n>``, and a small commit log, ``<path>/_commits``, that
-names the live one. A merge reads the live snapshot, lets incoming rows win
-per key, writes the next snapshot and only then appends its number to the
-log. A merge that dies half way leaves an unlogged folder that the next merge
-overwrites, so readers never see a partial table. Merging the same rows again
-yields the same content. On a cluster with a table format that has MERGE
+snapshots named by a commit log (``kapflow.operators.commits``). A merge reads
+the live snapshot, lets incoming rows win per key, writes the next snapshot to
+a new folder and only then commits it. A merge that dies half way leaves an
+uncommitted folder that readers never see. Merging the same rows again yields
+the same content. On a cluster with a table format that has MERGE
 (Delta Lake, Iceberg) the same ``upsert`` call maps onto it directly.
 """
 
@@ -17,28 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kapflow.operators import commits
 
-def _commits(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("version int").parquet(f"{path}/_commits")
-    except Exception:
-        return None
-
-
-def live_version(spark: SparkSession, path: str) -> int | None:
-    commits = _commits(spark, path)
-    if commits is None:
-        return None
-    row = commits.agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
+SNAPSHOT = "snapshot"
 
 
 def read_keyed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    version = live_version(spark, path)
-    if version is None:
+    """The live snapshot of the keyed table at ``path``, or None before the first merge."""
+    current = commits.latest(spark, path, SNAPSHOT)
+    if current is None:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{path}/v={version}")
+    return reader.parquet(current[1])
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -51,7 +40,6 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     keys = list(keys)
     cols = updates.columns
     current = read_keyed(spark, path)
-    version = live_version(spark, path)
     rank_cols = [F.lit(1).alias("_side")] + [F.col(c).alias(f"_p_{c}") for c in prefer]
     incoming = updates.select(*cols, *rank_cols)
     if current is not None:
@@ -61,7 +49,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     payload = [c for c in cols if c not in keys]
     merged = incoming.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_row"))
     merged = merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*cols)
-    nxt = 0 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{path}/v={nxt}")
-    spark.createDataFrame([(nxt,)], "version int").coalesce(1).write.mode("append").parquet(f"{path}/_commits")
-    return spark.read.schema(updates.schema).parquet(f"{path}/v={nxt}")
+    version = commits.next_version(spark, path, SNAPSHOT)
+    location = commits.new_location(path, SNAPSHOT)
+    merged.write.parquet(location)
+    commits.commit(spark, path, [(SNAPSHOT, version, location)])
+    return spark.read.schema(updates.schema).parquet(location)

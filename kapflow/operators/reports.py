@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kapflow.operators import commits
+
 S = "statement_id"
 
 
@@ -47,14 +49,28 @@ def ordered_report(summary: DataFrame, keys: Sequence[str], values: Sequence[str
 
 
 def export_reports(reports: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> list[tuple[str, str]]:
-    """Write each report to ``out_dir/<name>``, replacing earlier output. Returns (name, path).
+    """Write each report as a dataset under ``out_dir`` and commit them together.
 
-    Each report is written by the executors, with ``statement_id`` as a column
-    (not a folder level: one statement can be large and there are many).
+    A rerun writes new datasets and commits them, so ``read_report`` returns
+    the latest run; nothing written earlier is removed. Each report is written
+    by the executors, with ``statement_id`` as a column (not a folder level:
+    one statement can be large and there are many). Returns (name, location).
     """
-    written = []
+    written, entries = [], []
     for name, df in reports.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").format(fmt).save(path)
-        written.append((name, path))
+        spark = df.sparkSession
+        location = commits.new_location(out_dir, name)
+        df.write.format(fmt).save(location)
+        written.append((name, location))
+        entries.append((name, commits.next_version(spark, out_dir, name), location))
+    if entries:
+        commits.commit(next(iter(reports.values())).sparkSession, out_dir, entries)
     return written
+
+
+def read_report(spark, out_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """The latest committed dataset of report ``name`` under ``out_dir``."""
+    current = commits.latest(spark, out_dir, name)
+    if current is None:
+        raise FileNotFoundError(f"no committed report {name} under {out_dir}")
+    return spark.read.format(fmt).load(current[1])

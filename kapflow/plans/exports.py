@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kapflow.operators import merge
-from kapflow.operators.reports import export_reports
+from kapflow.operators.reports import export_reports, read_report
 from kapflow.plans.ledger import ledger_book
 from kapflow.session import shared_dir
 from kapflow.sources.tables import read_table
@@ -16,14 +16,15 @@ REPORTS = ("withholding", "dividends", "pl", "pl_detail")
 
 def write_reports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the withholding, dividend, P/L and detailed P/L reports of all
-    statements to ``out_dir`` (replacing earlier output); one row per report
-    with the number of rows written, counted from the written data."""
+    statements to ``out_dir`` (a rerun replaces what ``read_report`` returns);
+    one row per report with the number of rows written, counted from the
+    written data."""
     b = ledger_book(spark, folder)
     reports = {"withholding": b.withholding, "dividends": b.dividends, "pl": b.pl, "pl_detail": b.pl_detail}
     written = export_reports(reports, out_dir)
     counts = None
-    for name, path in written:
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+    for name, _ in written:
+        part = read_report(spark, out_dir, name).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts

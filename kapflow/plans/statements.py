@@ -89,7 +89,7 @@ def tax_form_from_statements(spark: SparkSession, folder: str) -> DataFrame:
     parsed = ingest_all(spark, folder)
     form = tax.tax_form(statements_book(spark, folder, parsed))
     path = shared_dir(spark, "kapflow", "statement_forms", fresh=True)
-    form.write.mode("overwrite").parquet(path)
+    form.write.parquet(path)
     return spark.read.schema("statement_id bigint, name string, value double").parquet(path)
 
 

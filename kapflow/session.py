@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,7 +51,7 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     that every executor sees them and a lost executor costs no data. When the
     setting is absent, a local session (tests, a laptop) gets a new folder of
     its own; a cluster session must name one.
-    ``fresh=True`` appends a unique run folder.
+    ``fresh=True`` appends a unique run folder that does not exist yet.
     """
     base = _configured_dir(spark)
     if not base:
@@ -66,8 +65,4 @@ def shared_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
         path = f"{path}/{part}"
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
     return path

@@ -3,8 +3,8 @@
 Rows may arrive more than once and in any order; a statement's SubTotal rows
 may come before or after its trades. The stream drops repeats by
 (statement_id, line_no) with checkpointed state, then writes, per micro-batch,
-partial sums per (statement_id, asset_category) to
-``<table>/batch=<id>``. Every category is kept, even without P/L, because the
+partial sums per (statement_id, asset_category) to a new folder committed
+under the batch id (a replayed batch commits a newer copy that replaces it). Every category is kept, even without P/L, because the
 categories of all rows decide how asset labels split. The report adds up the
 partials and applies the split only when it is read, so late SubTotal rows
 still relabel earlier trades correctly.
@@ -12,10 +12,13 @@ still relabel earlier trades correctly.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import gain_part, loss_part
+from kapflow.operators import commits
 from kapflow.operators.fx import RateBook, to_eur
 from kapflow.operators.trades import asset_split
 from kapflow.session import shared_dir
@@ -23,7 +26,7 @@ from kapflow.sources.tables import SCHEMAS, read_table
 
 S = "statement_id"
 PARTIAL_SCHEMA = ("statement_id bigint, asset_category string, realized_pl double, pl_eur double, "
-                  "profit_eur double, loss_eur double, n bigint, batch bigint")
+                  "profit_eur double, loss_eur double, n bigint")
 
 
 def partial_sums(rows: DataFrame, rates: RateBook) -> DataFrame:
@@ -51,7 +54,9 @@ def start_realized_pl(spark: SparkSession, source_dir: str, fx_rates: DataFrame,
     rates = RateBook(fx_rates)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial_sums(batch, rates).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        location = commits.new_location(table_dir, f"batch-{batch_id}")
+        partial_sums(batch, rates).write.parquet(location)
+        commits.commit(spark, table_dir, [(str(batch_id), time.time_ns(), location)])
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -60,7 +65,11 @@ def start_realized_pl(spark: SparkSession, source_dir: str, fx_rates: DataFrame,
 
 def realized_pl_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """pl_by_asset over every row that has arrived so far."""
-    parts = spark.read.schema(PARTIAL_SCHEMA).parquet(table_dir)
+    locations = [r["location"] for r in commits.committed_locations(spark, table_dir).collect()]
+    if not locations:
+        parts = spark.createDataFrame([], PARTIAL_SCHEMA)
+    else:
+        parts = spark.read.schema(PARTIAL_SCHEMA).parquet(*locations)
     cats = parts.groupBy(S, "asset_category").agg(
         *[F.sum(c).alias(c) for c in ("realized_pl", "pl_eur", "profit_eur", "loss_eur", "n")])
     labelled = asset_split(cats, cats.select(S, "asset_category"))
@@ -74,6 +83,6 @@ def realized_pl_stream(spark: SparkSession, folder: str) -> DataFrame:
     query = start_realized_pl(spark, folder, read_table(spark, folder, "fx_rates"), f"{run}/partials",
                               f"{run}/checkpoint", file_glob="trade_ledger.parquet")
     query.awaitTermination()
-    realized_pl_report(spark, f"{run}/partials").write.mode("overwrite").parquet(f"{run}/result")
+    realized_pl_report(spark, f"{run}/partials").write.parquet(f"{run}/result")
     return spark.read.schema("statement_id bigint, asset string, realized_pl double, pl_eur double, "
                              "profit_eur double, loss_eur double").parquet(f"{run}/result")

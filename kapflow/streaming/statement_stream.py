@@ -2,14 +2,20 @@
 
 Statement lines arrive as Parquet files in which every statement is complete
 (all its lines land together). Each micro-batch is parsed exactly like the
-batch ingestion (``kapflow.operators.ingest``) and appended to the typed table
-as ``<table>/batch=<id>/kind=<trade|cash|reject|summary>``.
+batch ingestion (``kapflow.operators.ingest``), written to a new folder of the
+typed table (``kind`` is a column here, so the many batch folders read as one
+table) and committed under its batch id. A batch
+replayed after a failure commits a newer copy of the same rows, which then
+replaces the earlier one for readers.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kapflow.operators import commits
 from kapflow.operators.ingest import PARSED_SCHEMA, ParsedStatements, parse_statements
 from kapflow.session import shared_dir
 from kapflow.sources.tables import SCHEMAS
@@ -30,8 +36,9 @@ def start_statement_ingest(spark: SparkSession, source_dir: str, table_dir: str,
     lines = reader.parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (parse_statements(batch).write.mode("overwrite").partitionBy("kind")
-         .parquet(f"{table_dir}/batch={batch_id}"))
+        location = commits.new_location(table_dir, f"batch-{batch_id}")
+        parse_statements(batch).write.parquet(location)
+        commits.commit(spark, table_dir, [(str(batch_id), time.time_ns(), location)])
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -39,7 +46,11 @@ def start_statement_ingest(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> ParsedStatements:
-    return ParsedStatements(spark.read.schema(PARSED_SCHEMA + ", batch bigint").parquet(table_dir))
+    """The typed table: the latest committed output of every micro-batch."""
+    locations = [r["location"] for r in commits.committed_locations(spark, table_dir).collect()]
+    if not locations:
+        return ParsedStatements(spark.createDataFrame([], PARSED_SCHEMA))
+    return ParsedStatements(spark.read.schema(PARSED_SCHEMA).parquet(*locations))
 
 
 def ingest_statement_stream(spark: SparkSession, folder: str) -> DataFrame:

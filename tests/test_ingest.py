@@ -39,7 +39,7 @@ def lines_df(spark, rows):
 
 def check_against_brute_force(spark, rows, scratch):
     want_t, want_c, want_r = brute_force.ingest(rows)
-    parsed = ingest.ingest_statements(spark, lines_df(spark, rows), scratch)
+    parsed = ingest.ingest_statements(spark, lines_df(spark, rows), f"{scratch}/ingest")
     got_t = {(r[0], r[1]): tuple(r[2:]) for r in parsed.trades.collect()}
     got_c = {(r[0], r[1]): tuple(r[2:]) for r in parsed.cash.collect()}
     got_r = {(r[0], r[1]): r[3] for r in parsed.rejects.collect()}
@@ -72,7 +72,7 @@ def test_delivered_statements_ingest(spark, data_dir, scratch, size):
 
 def test_every_data_row_lands_once(spark, data_dir, scratch):
     rows = duckdb.sql(f"SELECT statement_id, line_no, line FROM '{data_dir}/sf0.001/statement_lines.parquet'").fetchall()
-    parsed = ingest.ingest_statements(spark, lines_df(spark, rows), scratch)
+    parsed = ingest.ingest_statements(spark, lines_df(spark, rows), f"{scratch}/ingest")
     keys = [(r[0], r[1]) for df in (parsed.trades, parsed.cash, parsed.rejects)
             for r in df.select("statement_id", "line_no").collect()]
     assert len(keys) == len(set(keys))

@@ -38,8 +38,8 @@ def test_report_export_reads_back(spark, data_dir, scratch):
     assert set(counts) == {"withholding", "dividends", "pl", "pl_detail"}
     again = {r["report"]: r["rows"] for r in exports.write_reports(spark, folder, scratch).collect()}
     assert again == counts
-    pl = spark.read.parquet(f"{scratch}/pl")
-    assert pl.count() == counts["pl"]
+    from kapflow.operators.reports import read_report
+    assert read_report(spark, scratch, "pl").count() == counts["pl"]
 
 
 def _split_by_statement(spark, df, folder, parts):
