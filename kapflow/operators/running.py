@@ -16,28 +16,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kapflow.session import shared_dir
+
 BLOCK_WIDTH = 1 << 16
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: dict[str, Column],
-                 inclusive: bool = True, block_width: int = BLOCK_WIDTH) -> DataFrame:
+                 inclusive: bool = True, block_width: int = BLOCK_WIDTH, materialize: bool = True) -> DataFrame:
     """Add one column per ``values`` entry: the sum of that value over the rows of
     the same ``keys`` whose ``order_col`` is smaller (and equal, when inclusive).
-    Sums over no rows are 0."""
+    Sums over no rows are 0.
+
+    The input is shuffled once, by (keys, block). One window pass gives each
+    row its running sum inside the block and the block's total; the totals
+    are reduced to one row per block without another shuffle of the rows, and
+    only those small rows move to get each block's offset.
+
+    The rows feed two branches (block totals and the final join), so with
+    ``materialize`` they are first checkpointed to the session's shared
+    checkpoint folder: the input plan runs once and a lost executor never
+    replays it.
+    """
     keys = list(keys)
     blk = "_blk"
     staged = df.withColumns({blk: F.floor(F.col(order_col) / F.lit(block_width)),
                              **{f"_v_{name}": value for name, value in values.items()}})
+    if materialize:
+        shared_dir(df.sparkSession)
+        staged = staged.checkpoint(eager=True)
+    upto = 0 if inclusive else -1
+    inside = Window.partitionBy(*keys, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
+    block = Window.partitionBy(*keys, blk)
+    windowed = staged.withColumns({
+        **{f"_i_{n}": F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)) for n in values},
+        **{f"_t_{n}": F.sum(f"_v_{n}").over(block) for n in values}})
 
-    totals = staged.groupBy(*keys, blk).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    totals = windowed.groupBy(*keys, blk).agg(*[F.max(f"_t_{n}").alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, blk, *[
         F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values])
 
-    upto = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
-    staged = staged.withColumns({f"_i_{name}": F.coalesce(F.sum(f"_v_{name}").over(inside), F.lit(0))
-                                 for name in values})
-    joined = staged.join(offsets, keys + [blk], "inner")
+    joined = windowed.join(offsets, keys + [blk], "inner")
     keep = [F.col(c) for c in df.columns if c not in values]
     return joined.select(*keep, *[(F.col(f"_o_{n}") + F.col(f"_i_{n}")).alias(n) for n in values])
