@@ -1,11 +1,12 @@
 """Keyed tables that take upserts: insert new keys, replace existing ones.
 
-Plain Parquet has no MERGE, so a keyed table is a series of complete
-snapshots named by a commit log (``kapflow.operators.commits``). A merge reads
-the live snapshot, lets incoming rows win per key, writes the next snapshot to
-a new folder and only then commits it. A merge that dies half way leaves an
-uncommitted folder that readers never see. Merging the same rows again yields
-the same content. On a cluster with a table format that has MERGE
+Plain Parquet has no MERGE, so a keyed table is a set of parts (a hash of the
+keys picks a row's part), each part's files named by a commit log
+(``kapflow.operators.commits``). A merge reads only the live files of the parts
+its incoming rows fall into, lets incoming rows win per key, writes those parts
+to a new folder and only then commits them. A merge that dies half way leaves
+an uncommitted folder that readers never see, untouched parts are never
+rewritten, and merging the same rows again yields the same content. On a cluster with a table format that has MERGE
 (Delta Lake, Iceberg) the same ``upsert`` call maps onto it directly.
 """
 
@@ -18,39 +19,61 @@ from pyspark.sql import functions as F
 
 from kapflow.operators import commits
 
-SNAPSHOT = "snapshot"
+# A keyed table is split into this many parts by a hash of its keys; a merge
+# rewrites only the parts its incoming rows fall into.
+PARTS = 64
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The live snapshot of the keyed table at ``path``, or None before the first merge."""
-    current = commits.latest(spark, path, SNAPSHOT)
-    if current is None:
+def _part(keys: Sequence[str], parts: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(parts)).cast("int")
+
+
+def _live_parts(spark: SparkSession, path: str) -> DataFrame:
+    return commits.committed_locations(spark, path).filter(F.col("slot").startswith("part-"))
+
+
+def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The live keyed table at ``path`` (its latest committed part files), or None before the first merge."""
+    locations = [r["location"] for r in _live_parts(spark, path).collect()]
+    if not locations:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(current[1])
+    return reader.parquet(*locations)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-           prefer: Sequence[str] = ()) -> DataFrame:
+           prefer: Sequence[str] = (), part_keys: Sequence[str] | None = None,
+           parts: int = PARTS) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``path`` and return the new table.
 
     Among several incoming rows for one key, the one with the largest
     ``prefer`` columns wins (any one when they are identical copies).
+    ``part_keys`` (a subset of ``keys``, by default all of them) choose the
+    part of each row, so updates that share them touch few parts.
     """
     keys = list(keys)
+    part_keys = list(part_keys or keys)
     cols = updates.columns
-    current = read_keyed(spark, path)
-    rank_cols = [F.lit(1).alias("_side")] + [F.col(c).alias(f"_p_{c}") for c in prefer]
-    incoming = updates.select(*cols, *rank_cols)
-    if current is not None:
-        old = current.select(*cols, F.lit(0).alias("_side"), *[F.col(c).alias(f"_p_{c}") for c in prefer])
-        incoming = old.unionByName(incoming)
+    tagged = updates.withColumn("part", _part(part_keys, parts))
+    touched = sorted(r["part"] for r in tagged.select("part").distinct().collect())
+    live = _live_parts(spark, path).filter(F.col("slot").isin([f"part-{p}" for p in touched]))
+    old_locations = [r["location"] for r in live.collect()]
+
+    rank_cols = [F.col(c).alias(f"_p_{c}") for c in prefer]
+    incoming = tagged.select(*cols, "part", F.lit(1).alias("_side"), *rank_cols)
+    if old_locations:
+        old = spark.read.schema(updates.schema).parquet(*old_locations)
+        incoming = old.select(*cols, _part(part_keys, parts).alias("part"), F.lit(0).alias("_side"),
+                              *rank_cols).unionByName(incoming)
     order = F.struct(F.col("_side"), *[F.col(f"_p_{c}") for c in prefer])
     payload = [c for c in cols if c not in keys]
-    merged = incoming.groupBy(*keys).agg(F.max_by(F.struct(*payload), order).alias("_row"))
-    merged = merged.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*cols)
-    version = commits.next_version(spark, path, SNAPSHOT)
-    location = commits.new_location(path, SNAPSHOT)
-    merged.write.parquet(location)
-    commits.commit(spark, path, [(SNAPSHOT, version, location)])
-    return spark.read.schema(updates.schema).parquet(location)
+    merged = incoming.groupBy(*keys, "part").agg(F.max_by(F.struct(*payload), order).alias("_row"))
+    merged = merged.select(*keys, "part", *[F.col(f"_row.{c}").alias(c) for c in payload])
+    merged = merged.select(*cols, "part")
+
+    version = commits.next_version(spark, path, "version")
+    location = commits.new_location(path, "merge")
+    merged.write.partitionBy("part").parquet(location)
+    commits.commit(spark, path, [(f"part-{p}", version, f"{location}/part={p}") for p in touched]
+                   + [("version", version, location)])
+    return read_keyed(spark, path, updates.schema)

@@ -36,7 +36,10 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_ledger(spark: SparkSession, folder: str, name: str, path: str) -> DataFrame:
-    return merge.upsert(spark, path, read_table(spark, folder, name), ["statement_id", "line_no"])
+    """Upsert one ledger into the keyed table at ``path``; a statement's rows share one part,
+    so re-delivering a statement rewrites only that part."""
+    return merge.upsert(spark, path, read_table(spark, folder, name), ["statement_id", "line_no"],
+                        part_keys=["statement_id"])
 
 
 def trade_ledger_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,20 @@ def test_upsert_replaces_existing_keys(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 1, "a"), (1, 2, "c"), (2, 1, "d")]
 
 
+def test_redelivered_statement_rewrites_one_part(spark, data_dir, scratch):
+    from kapflow.operators import commits
+    ledger = read_table(spark, f"{data_dir}/sf0.001", "trade_ledger")
+    keys = ["statement_id", "line_no"]
+    merge.upsert(spark, scratch, ledger, keys, part_keys=["statement_id"])
+    first = {r["slot"]: r["location"] for r in commits.committed_locations(spark, scratch).collect()}
+    sid = ledger.first()["statement_id"]
+    out = merge.upsert(spark, scratch, ledger.filter(F.col("statement_id") == sid), keys, part_keys=["statement_id"])
+    second = {r["slot"]: r["location"] for r in commits.committed_locations(spark, scratch).collect()}
+    changed = {k for k in second if k.startswith("part-") and second[k] != first.get(k)}
+    assert len(changed) == 1
+    assert sorted(out.collect()) == sorted(ledger.dropDuplicates(keys).collect())
+
+
 def test_report_export_reads_back(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     counts = {r["report"]: r["rows"] for r in exports.write_reports(spark, folder, scratch).collect()}
