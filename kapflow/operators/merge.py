@@ -21,7 +21,7 @@ from kapflow.operators import commits
 
 # A keyed table is split into this many parts by a hash of its keys; a merge
 # rewrites only the parts its incoming rows fall into.
-PARTS = 64
+PARTS = 32
 
 
 def _part(keys: Sequence[str], parts: int):
@@ -56,8 +56,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     cols = updates.columns
     tagged = updates.withColumn("part", _part(part_keys, parts))
     touched = sorted(r["part"] for r in tagged.select("part").distinct().collect())
-    live = _live_parts(spark, path).filter(F.col("slot").isin([f"part-{p}" for p in touched]))
-    old_locations = [r["location"] for r in live.collect()]
+    live = {r["slot"]: (r["version"], r["location"]) for r in commits.committed_locations(spark, path).collect()}
+    old_locations = [live[f"part-{p}"][1] for p in touched if f"part-{p}" in live]
+    version = live["version"][0] + 1 if "version" in live else 0
 
     rank_cols = [F.col(c).alias(f"_p_{c}") for c in prefer]
     incoming = tagged.select(*cols, "part", F.lit(1).alias("_side"), *rank_cols)
@@ -71,9 +72,10 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     merged = merged.select(*keys, "part", *[F.col(f"_row.{c}").alias(c) for c in payload])
     merged = merged.select(*cols, "part")
 
-    version = commits.next_version(spark, path, "version")
     location = commits.new_location(path, "merge")
-    merged.write.partitionBy("part").parquet(location)
+    # Rebalancing on the part lets adaptive execution size the files of each
+    # part and split a part that holds a hot statement.
+    merged.hint("rebalance", "part").write.partitionBy("part").parquet(location)
     commits.commit(spark, path, [(f"part-{p}", version, f"{location}/part={p}") for p in touched]
                    + [("version", version, location)])
     return read_keyed(spark, path, updates.schema)
