@@ -58,7 +58,10 @@ def unconvertible(candidates: DataFrame, rates: RateBook) -> DataFrame:
     """Rows (source, statement_id, line_no, currency, on_date) without a EUR rate, with a reason."""
     attached = rates.attach(candidates, "currency", "on_date")
     missing = attached.filter(F.col("rate").isNull())
-    known = F.broadcast(rates.known_currencies().withColumnRenamed("currency", "_known"))
+    known = rates.known_currencies().withColumnRenamed("currency", "_known")
+    if rates.filled_rows() <= rates.broadcast_rows:
+        # At most one row per currency of a table that passed the broadcast check.
+        known = F.broadcast(known)
     tagged = missing.join(known, missing["currency"] == known["_known"], "left")
     reason = F.when(F.col("_known").isNull(), F.lit("unknown_currency")).otherwise(F.lit("out_of_range"))
     return tagged.select("source", S, "line_no", "currency", "on_date", reason.alias("reason"))
