@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kapflow.operators import quality, statements, tax
 from kapflow.operators.ingest import ParsedStatements, ingest_statements
@@ -92,6 +91,3 @@ def tax_form_from_statements(spark: SparkSession, folder: str) -> DataFrame:
     form.write.parquet(path)
     return spark.read.schema("statement_id bigint, name string, value double").parquet(path)
 
-
-def count_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "statement_lines").groupBy(S).agg(F.count(F.lit(1)).alias("lines"))

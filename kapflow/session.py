@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and
 # skew-join splitting for hot statements), UTC wall clock so that date and
-# timestamp casts never shift, and no web UI.
+# timestamp casts never shift, no web UI, and removal of the checkpoint files
+# a run wrote once nothing refers to them any more.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
