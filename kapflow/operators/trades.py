@@ -8,7 +8,7 @@ P/L rows stay, so opening trades remain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import asset_classes, gain_part, is_close, loss_part, sum0
@@ -85,8 +85,11 @@ def pl_by_asset(pl_detail: DataFrame) -> DataFrame:
 
 
 def asset_currency_pairs(with_asset: DataFrame) -> DataFrame:
-    """Assets and currencies of each statement ranked by first appearance."""
-    from pyspark.sql import Window
+    """Assets and currencies of each statement ranked by first appearance.
+
+    The rank windows run over the per-statement summary (a few assets and
+    currencies), never over trade rows.
+    """
     pairs = with_asset.groupBy(S, "asset", "currency").agg(F.min("line_no").alias("first_line_no"))
     assets = pairs.groupBy(S, "asset").agg(F.min("first_line_no").alias("_asset_first"))
     assets = assets.withColumn("asset_rank", F.rank().over(Window.partitionBy(S).orderBy("_asset_first")))

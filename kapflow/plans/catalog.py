@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import sum0
@@ -59,7 +59,6 @@ def tax_form_current(spark: SparkSession, folder: str) -> DataFrame:
 def form_line_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's form lines across tax years, from the current statement of each year,
     with the change against the account's previous year that has a current statement."""
-    from pyspark.sql import Window
     lines = tax_form_current(spark, folder)
     w = Window.partitionBy("account_ref", "name").orderBy("tax_year")
     prior = F.lag("value").over(w)
