@@ -76,6 +76,3 @@ def interest_summary(cash_ledger: DataFrame, rates: RateBook) -> DataFrame:
         sum0(F.when(eur < 0, eur)).alias("paid_eur"),
     )
 
-
-def converted_bookings(cash_ledger: DataFrame, rates: RateBook) -> DataFrame:
-    return _converted(bookings(cash_ledger), rates)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kapflow.functions.codes import sum0
 from kapflow.operators import cash, quality, trades
 from kapflow.operators.book import LedgerBook
-from kapflow.operators.fx import RateBook, fill_rates, rate_gaps
+from kapflow.operators.fx import fill_rates, rate_gaps
 from kapflow.operators.reports import ordered_report, with_total_column, with_total_row
 from kapflow.sources.tables import read_table
 
@@ -197,10 +197,6 @@ def trades_outside_period(spark: SparkSession, folder: str) -> DataFrame:
     return quality.trades_outside_period(b.trades, read_table(spark, folder, "statement_catalog"))
 
 
-def rate_book(spark: SparkSession, folder: str) -> RateBook:
-    return RateBook(read_table(spark, folder, "fx_rates"))
-
-
 # Reference SQL (DuckDB dialect, input tables as views of the same names). The
 # shared CTEs restate the ledger rules in plain SQL; each query's constant
 # selects from them.
