@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SEGMENT = re.compile(r" *[^\W\d_]+| *(?:[^\w ]|[\d_])+| +")
 SPACE = "▁"  # how the model writes a space
 CHARS_AT_ONCE = 1 << 20
-EDGES_AT_MOST = 1 << 23
+EDGES_AT_MOST = 1 << 21
 
 
 class Pieces:
