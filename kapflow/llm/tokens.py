@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 # How byte-level BPE tokenizers split a text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = np.iinfo(np.int32).max
-CHARS_AT_ONCE = 1 << 22
-KNOWN_AT_MOST = 1 << 20
+CHARS_AT_ONCE = 1 << 21
+KNOWN_AT_MOST = 1 << 19
 
 
 def _byte_letters() -> list[str]:

@@ -21,7 +21,7 @@ from kapflow.session import shared_dir
 BUCKETS = 1 << 20
 STEM = 4  # letters; longer words also count as their beginning
 WORD = re.compile(r"\w+")
-KNOWN_AT_MOST = 1 << 20
+KNOWN_AT_MOST = 1 << 18
 
 
 def hashed_terms(text: str | None, known: dict[str, tuple[int, ...]]) -> list[int]:
