@@ -61,7 +61,7 @@ def find_splitters(weights: DataFrame, shards: int, tolerance: float) -> tuple[l
             else:
                 cuts[j] = (parent + 1) << (shift + STEP_BITS)
                 del open_cuts[j]
-    return [cuts[j] for j in sorted(cuts)], rows
+    return [min(cuts[j], (1 << KEY_BITS) - 1) for j in sorted(cuts)], rows
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text",

@@ -51,12 +51,6 @@ def fingerprints(text: Column, shingle_words: int = 3) -> Column:
     return of_batch(text.cast("binary"))
 
 
-def _flips(most: int) -> list[tuple[int, int]]:
-    """(mask, bits set) of every change of at most ``most`` bits, masks as signed longs."""
-    masks = [(sum(1 << b for b in bits), n) for n in range(most + 1) for bits in combinations(range(BITS), n)]
-    return [(m - (1 << BITS) if m >> (BITS - 1) else m, n) for m, n in masks]
-
-
 def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints ``f`` within ``max_bits`` of each other.
 
@@ -81,13 +75,16 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
              .select("a", "b"))
 
     near = max_bits // 2
-    flips = _flips(max_bits - near)
     crowded = keyed.join(sizes.where(F.col("count") > CROWD), ["choice", "key"]).select("f").distinct()
-    listed = crowded.select("f", F.explode(F.array(*[
-        F.struct(F.col("f").bitwiseXOR(F.lit(m)).alias("point"), F.lit(n <= near).alias("near")) for m, n in flips]))
-        .alias("x")).select("f", "x.*")
+    listed = crowded.select("f", F.col("f").alias("point"))
+    for _ in range(max_bits - near):
+        listed = listed.select("f", F.expr(
+            "explode(array_append(transform(sequence(0, 63), b -> point ^ shiftleft(1L, b)), point)) AS point"))
+    if max_bits - near > 1:
+        listed = listed.distinct()
     # For an odd bound only the nearer members are certain to be close to all others.
-    heads = listed.where("near").groupBy("point").agg(F.min("f").alias("a"), F.count("*").alias("n"))
+    nearer = F.bit_count(F.col("f").bitwiseXOR(F.col("point"))) <= near
+    heads = listed.where(nearer).groupBy("point").agg(F.min("f").alias("a"), F.count("*").alias("n"))
     if max_bits % 2 == 0:
         heads = heads.where("n > 1")
     stars = listed.join(heads, "point").where("a <> f").select("a", F.col("f").alias("b"))
