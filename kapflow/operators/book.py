@@ -78,7 +78,7 @@ class LedgerBook:
 
     @cached_property
     def pl_detail(self) -> DataFrame:
-        return trades.pl_by_currency_asset(self.converted)
+        return trades.pl_by_currency_asset(trades.convert_trades(self.realized, self.rates), self.category_rows)
 
     @cached_property
     def pl(self) -> DataFrame:

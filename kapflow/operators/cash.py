@@ -23,8 +23,12 @@ INTEREST = "Interest"
 SECURITY_SECTIONS = (DIVIDENDS, WITHHOLDING, WITHHOLDING_871M)
 
 
-def bookings(cash_ledger: DataFrame) -> DataFrame:
+def bookings(cash_ledger: DataFrame, *sections: str) -> DataFrame:
+    """Bookings of the given sections, or of all. Repeats are identical copies, so the
+    sections are chosen before repeats are removed and the scan skips the others."""
     keep = F.coalesce(~F.col("currency").contains("Total"), F.lit(True))
+    if sections:
+        keep = F.col("section").isin(*sections) & keep
     return cash_ledger.filter(keep).dropDuplicates([S, "line_no"]).select(*CASH_COLUMNS)
 
 
@@ -36,15 +40,14 @@ def with_security(rows: DataFrame) -> DataFrame:
 
 
 def security_bookings(cash_ledger: DataFrame) -> DataFrame:
-    return with_security(bookings(cash_ledger).filter(F.col("section").isin(*SECURITY_SECTIONS)))
+    return with_security(bookings(cash_ledger, *SECURITY_SECTIONS))
 
 
 def withholding_union(cash_ledger: DataFrame) -> DataFrame:
     """Withholding tax and 871(m) rows together, all rows kept; either may be absent."""
-    wtax = with_security(bookings(cash_ledger).filter(F.col("section") == WITHHOLDING))
-    w871 = with_security(bookings(cash_ledger).filter(F.col("section") == WITHHOLDING_871M))
+    rows = with_security(bookings(cash_ledger, WITHHOLDING, WITHHOLDING_871M))
     cols = [S, "line_no", "section", "currency", "value_date", "amount", "symbol", "country", "asset"]
-    return wtax.select(*cols).unionByName(w871.select(*cols), allowMissingColumns=True)
+    return rows.select(*cols)
 
 
 def _converted(rows: DataFrame, rates: RateBook) -> DataFrame:
@@ -58,7 +61,7 @@ def summary_by_security(rows: DataFrame, rates: RateBook) -> DataFrame:
 
 
 def dividends_summary(cash_ledger: DataFrame, rates: RateBook) -> DataFrame:
-    rows = with_security(bookings(cash_ledger).filter(F.col("section") == DIVIDENDS))
+    rows = with_security(bookings(cash_ledger, DIVIDENDS))
     return summary_by_security(rows, rates)
 
 
@@ -67,7 +70,7 @@ def withholding_summary(cash_ledger: DataFrame, rates: RateBook) -> DataFrame:
 
 
 def interest_summary(cash_ledger: DataFrame, rates: RateBook) -> DataFrame:
-    rows = _converted(bookings(cash_ledger).filter(F.col("section") == INTEREST), rates)
+    rows = _converted(bookings(cash_ledger, INTEREST), rates)
     amt, eur = F.col("amount"), F.col("amount_eur")
     return rows.groupBy(S, "currency").agg(
         sum0(F.when(amt > 0, amt)).alias("received"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,12 @@ def new_location(folder: str, slot: str) -> str:
 
 
 def log(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The commit log, or None before the first commit. A log that can't be read is an error."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(f"{folder.rstrip('/')}/_commits")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest filled rate table (rows) shipped to every executor: about 30 bytes
-# a row, so the limit keeps the broadcast near 100 MB.
-BROADCAST_RATE_ROWS = 4_000_000
+# Largest filled rate table (rows) shipped to every executor: about 125 bytes
+# a row in memory, so the limit keeps the broadcast near 60 MB.
+BROADCAST_RATE_ROWS = 500_000
 
 
 def to_eur(amount: Column, rate: Column) -> Column:
@@ -58,10 +58,6 @@ def rate_gaps(fx_rates: DataFrame, min_days: int = 5) -> DataFrame:
                     days.cast("int").alias("days")))
 
 
-# Filled-table sizes already measured in this process, by the plan of the quote table.
-_MEASURED: dict[int, int] = {}
-
-
 class RateBook:
     """Filled rates plus a size-checked join to attach a rate to ledger rows."""
 
@@ -73,12 +69,9 @@ class RateBook:
 
     def filled_rows(self) -> int:
         """Exact row count of the filled table, from one small aggregate of the quotes."""
-        key = self.fx_rates.semanticHash()
-        if key not in _MEASURED:
-            span = (distinct_quotes(self.fx_rates).groupBy("currency")
-                    .agg((F.datediff(F.max("rate_date"), F.min("rate_date")) + 1).alias("days")))
-            _MEASURED[key] = int(span.agg(F.coalesce(F.sum("days"), F.lit(0))).first()[0])
-        return _MEASURED[key]
+        span = (self.fx_rates.groupBy("currency")
+                .agg((F.datediff(F.max("rate_date"), F.min("rate_date")) + 1).alias("days")))
+        return int(span.agg(F.coalesce(F.sum("days"), F.lit(0))).first()[0])
 
     def lookup_side(self) -> DataFrame:
         """The filled table renamed for joining; broadcast when its measured size allows."""

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from kapflow.operators import commits
 
-# A keyed table is split into this many parts by a hash of its keys; a merge
-# rewrites only the parts its incoming rows fall into.
+# A new keyed table is split into this many parts by a hash of its keys, unless its
+# creator says otherwise; a merge rewrites only the parts its incoming rows fall into.
 PARTS = 32
 
 
@@ -43,20 +43,26 @@ def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
            prefer: Sequence[str] = (), part_keys: Sequence[str] | None = None,
-           parts: int = PARTS) -> DataFrame:
+           parts: int | None = None) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``path`` and return the new table.
 
     Among several incoming rows for one key, the one with the largest
     ``prefer`` columns wins (any one when they are identical copies).
     ``part_keys`` (a subset of ``keys``, by default all of them) choose the
-    part of each row, so updates that share them touch few parts.
+    part of each row, so updates that share them touch few parts. ``parts`` is
+    fixed by the first merge and kept in the commit log; a later merge may
+    leave it out but not change it.
     """
     keys = list(keys)
     part_keys = list(part_keys or keys)
     cols = updates.columns
+    live = {r["slot"]: (r["version"], r["location"]) for r in commits.committed_locations(spark, path).collect()}
+    stored = live["parts"][0] if "parts" in live else None
+    if stored and parts and parts != stored:
+        raise ValueError(f"{path} has {stored} parts, not {parts}")
+    parts = stored or parts or PARTS
     tagged = updates.withColumn("part", _part(part_keys, parts))
     touched = sorted(r["part"] for r in tagged.select("part").distinct().collect())
-    live = {r["slot"]: (r["version"], r["location"]) for r in commits.committed_locations(spark, path).collect()}
     old_locations = [live[f"part-{p}"][1] for p in touched if f"part-{p}" in live]
     version = live["version"][0] + 1 if "version" in live else 0
 
@@ -77,5 +83,5 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     # part and split a part that holds a hot statement.
     merged.hint("rebalance", "part").write.partitionBy("part").parquet(location)
     commits.commit(spark, path, [(f"part-{p}", version, f"{location}/part={p}") for p in touched]
-                   + [("version", version, location)])
+                   + [("version", version, location), ("parts", parts, "")])
     return read_keyed(spark, path, updates.schema)

@@ -75,8 +75,14 @@ def _pl_sums():
     return [sum0(F.col(c)).alias(c) for c in ("realized_pl", "pl_eur", "profit_eur", "loss_eur")]
 
 
-def pl_by_currency_asset(converted_with_asset: DataFrame) -> DataFrame:
-    return converted_with_asset.groupBy(S, "currency", "asset").agg(*_pl_sums())
+def pl_by_currency_asset(converted: DataFrame, category_rows: DataFrame) -> DataFrame:
+    """P/L per statement, currency and asset of converted rows.
+
+    Rows are summed by category first, so a statement with a large share of all
+    trades is reduced before its label rule (see ``asset_split``) is joined.
+    """
+    sums = converted.groupBy(S, "currency", "asset_category").agg(*_pl_sums())
+    return asset_split(sums, category_rows).groupBy(S, "currency", "asset").agg(*_pl_sums())
 
 
 def pl_by_asset(pl_detail: DataFrame) -> DataFrame:

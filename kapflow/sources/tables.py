@@ -70,5 +70,20 @@ class LedgerTables:
     statement_catalog: DataFrame
 
 
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) from which a stream reads all files of a table.
+
+    A table stored as a folder of part files is streamed from that folder. Streams
+    refuse the path of a single file, so such a table is picked by name from its
+    parent. A missing table raises an error instead of streaming nothing.
+    """
+    path = table_path(folder, name)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        raise FileNotFoundError(path)
+    return (path, "*.parquet") if files.getFileStatus(place).isDirectory() else (folder, f"{name}.parquet")
+
+
 def load_tables(spark: SparkSession, folder: str) -> LedgerTables:
     return LedgerTables(**{name: read_table(spark, folder, name) for name in SCHEMAS})

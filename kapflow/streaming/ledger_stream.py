@@ -22,7 +22,7 @@ from kapflow.operators import commits
 from kapflow.operators.fx import RateBook, to_eur
 from kapflow.operators.trades import asset_split
 from kapflow.session import shared_dir
-from kapflow.sources.tables import SCHEMAS, read_table
+from kapflow.sources.tables import SCHEMAS, read_table, stream_source
 
 S = "statement_id"
 PARTIAL_SCHEMA = ("statement_id bigint, asset_category string, realized_pl double, pl_eur double, "
@@ -80,8 +80,9 @@ def realized_pl_report(spark: SparkSession, table_dir: str) -> DataFrame:
 def realized_pl_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``trade_ledger`` from ``folder``; returns the written per-asset P/L table."""
     run = shared_dir(spark, "kapflow", "realized_pl_stream", fresh=True)
-    query = start_realized_pl(spark, folder, read_table(spark, folder, "fx_rates"), f"{run}/partials",
-                              f"{run}/checkpoint", file_glob="trade_ledger.parquet")
+    source, pattern = stream_source(spark, folder, "trade_ledger")
+    query = start_realized_pl(spark, source, read_table(spark, folder, "fx_rates"), f"{run}/partials",
+                              f"{run}/checkpoint", file_glob=pattern)
     query.awaitTermination()
     realized_pl_report(spark, f"{run}/partials").write.parquet(f"{run}/result")
     return spark.read.schema("statement_id bigint, asset string, realized_pl double, pl_eur double, "

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kapflow.operators import commits
 from kapflow.operators.ingest import PARSED_SCHEMA, ParsedStatements, parse_statements
 from kapflow.session import shared_dir
-from kapflow.sources.tables import SCHEMAS
+from kapflow.sources.tables import SCHEMAS, stream_source
 
 
 def start_statement_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -56,7 +56,7 @@ def read_ingested(spark: SparkSession, table_dir: str) -> ParsedStatements:
 def ingest_statement_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream ``statement_lines`` from ``folder`` into a typed trade table; returns the table."""
     run = shared_dir(spark, "kapflow", "statement_stream", fresh=True)
-    query = start_statement_ingest(spark, folder, f"{run}/table", f"{run}/checkpoint",
-                                   file_glob="statement_lines.parquet")
+    source, pattern = stream_source(spark, folder, "statement_lines")
+    query = start_statement_ingest(spark, source, f"{run}/table", f"{run}/checkpoint", file_glob=pattern)
     query.awaitTermination()
     return read_ingested(spark, f"{run}/table").trades
