@@ -105,14 +105,14 @@ def identify_languages(pages: DataFrame, model: dict[str, np.ndarray], id_col: s
         whole = F.aggregate(sums, F.lit(0.0), lambda a, b: a + b) + smoothing
         return F.zip_with(sums, above, lambda s, p: (s + smoothing * p) / whole)
 
-    even = F.array(*[F.lit(1.0 / len(langs))] * len(langs))
-    everywhere = tally().select(smoothed(F.coalesce("sums", even), even).alias("all_prior"))
-    suffixes = (tally("suffix").join(F.broadcast(everywhere))
-                .select("suffix", smoothed(F.col("sums"), F.col("all_prior")).alias("suffix_prior")))
+    totals = tally().first()["sums"]  # one number for each language, null for an empty table
+    totals = [n or 0.0 for n in totals]
+    everywhere = F.array(*[F.lit((n + smoothing / len(langs)) / (sum(totals) + smoothing)) for n in totals])
+    suffixes = tally("suffix").select("suffix", smoothed(F.col("sums"), everywhere).alias("suffix_prior"))
     # What a declaration says of each language: how often its pages have it. One row for each known language at most.
-    declarations = (tally("declared").join(F.broadcast(tally().withColumnRenamed("sums", "whole")))
-                    .select("declared", F.zip_with("sums", "whole", lambda s, w: F.log((s + 1) / (w + len(langs) + 1)))
-                            .alias("declaration")))
+    whole = F.array(*map(F.lit, totals))
+    declarations = tally("declared").select("declared", F.zip_with(
+        "sums", whole, lambda s, w: F.log((s + 1) / (w + len(langs) + 1))).alias("declaration"))
     hosts = tally("host", "suffix").join(suffixes, "suffix").select("host", "sums", "suffix_prior").checkpoint()
 
     # A page is no evidence for its own prior.
