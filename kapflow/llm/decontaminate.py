@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from kapflow.llm.words import let
 from kapflow.session import shared_dir
 
+# Up to this many anchor words (some 30 MB) are sent to every executor; more are joined by a shuffle.
+BROADCAST_ANCHORS = 500_000
 NOT_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
@@ -66,7 +68,8 @@ def _exact_windows(words: Column, places: Column, window: int) -> Column:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13,
-                       rarest: int = 3, reach: int = 13, max_share: float = 0.05) -> DataFrame:
+                       rarest: int = 3, reach: int = 13, max_share: float = 0.05,
+                       broadcast_anchors: int = BROADCAST_ANCHORS) -> DataFrame:
     """``docs`` with n_words, n_hit, item_ids, near_item_ids and contaminated.
 
     * ``n_hit``: document words inside an exact copy of ``window`` consecutive words of
@@ -76,6 +79,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
       item) stand within about ``reach`` words of their places in the item; exact copies included.
     * ``contaminated``: at least ``max_share`` of the document's words are hit.
 
+    The rare words of all windows are broadcast up to ``broadcast_anchors`` rows, which
+    spares the shuffle of the index and changes no result.
     Null texts have no words, and items without words or id are ignored.
     Repeated items count once. Ids must not be null: a row without one is
     never matched. Columns of ``docs`` with the new names are replaced.
@@ -89,6 +94,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     terms = items.select(F.explode("item_words").alias("term")).distinct().checkpoint()
     postings = build_index(docs, terms, id_col, text_col)
     anchors = rarest_terms(items, postings, window, rarest).checkpoint()
+    if anchors.count() <= broadcast_anchors:
+        anchors = F.broadcast(anchors)
     needed = F.least(F.size("item_words"), F.lit(rarest))
 
     found = (postings.join(anchors, "term").select("id", "item", "at", (F.col("pos") - F.col("at")).alias("shift")))
