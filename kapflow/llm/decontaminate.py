@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from kapflow.llm.words import let
 from kapflow.session import shared_dir
 
-# Up to this many anchor words (some 30 MB) are sent to every executor; more are joined by a shuffle.
-BROADCAST_ANCHORS = 500_000
+# Tables of benchmark words with up to this many rows (some 30 MB) are sent to every executor;
+# larger ones are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 NOT_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
@@ -37,9 +38,16 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
     return docs.sparkSession.read.parquet(path)
 
 
-def rarest_terms(items: DataFrame, postings: DataFrame, window: int, rarest: int) -> DataFrame:
-    """(item, at, term) of the ``rarest`` least frequent words of every window that could occur."""
-    counts = postings.groupBy("term").agg(F.count("*").alias("n"))
+def _small(table: DataFrame, limit: int) -> DataFrame:
+    """The checkpointed ``table``, marked for broadcast if it has at most ``limit`` rows."""
+    return F.broadcast(table) if table.count() <= limit else table
+
+
+def rarest_terms(items: DataFrame, counts: DataFrame, window: int, rarest: int) -> DataFrame:
+    """(item, at, term) of the ``rarest`` least frequent words of every window that could occur.
+
+    ``counts`` (term, n) tells how often each word stands in the documents.
+    """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("item_words") - window, F.lit(0))))
     terms = (items.select("item", "item_words", starts.alias("start"))
              .select("item", "start", F.posexplode(F.slice(F.col("item_words"), F.col("start") + 1, window))
@@ -69,7 +77,7 @@ def _exact_windows(words: Column, places: Column, window: int) -> Column:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", window: int = 13,
                        rarest: int = 3, reach: int = 13, max_share: float = 0.05,
-                       broadcast_anchors: int = BROADCAST_ANCHORS) -> DataFrame:
+                       broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``docs`` with n_words, n_hit, item_ids, near_item_ids and contaminated.
 
     * ``n_hit``: document words inside an exact copy of ``window`` consecutive words of
@@ -79,8 +87,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
       item) stand within about ``reach`` words of their places in the item; exact copies included.
     * ``contaminated``: at least ``max_share`` of the document's words are hit.
 
-    The rare words of all windows are broadcast up to ``broadcast_anchors`` rows, which
-    spares the shuffle of the index and changes no result.
+    Tables of benchmark words are broadcast up to ``broadcast_rows`` rows, which spares
+    the shuffle of the index and changes no result.
     Null texts have no words, and items without words or id are ignored.
     Repeated items count once. Ids must not be null: a row without one is
     never matched. Columns of ``docs`` with the new names are replaced.
@@ -93,9 +101,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     items = items.checkpoint()
     terms = items.select(F.explode("item_words").alias("term")).distinct().checkpoint()
     postings = build_index(docs, terms, id_col, text_col)
-    anchors = rarest_terms(items, postings, window, rarest).checkpoint()
-    if anchors.count() <= broadcast_anchors:
-        anchors = F.broadcast(anchors)
+    counts = _small(postings.groupBy("term").agg(F.count("*").alias("n")).checkpoint(), broadcast_rows)
+    anchors = _small(rarest_terms(items, counts, window, rarest).checkpoint(), broadcast_rows)
     needed = F.least(F.size("item_words"), F.lit(rarest))
 
     found = (postings.join(anchors, "term").select("id", "item", "at", (F.col("pos") - F.col("at")).alias("shift")))

@@ -84,7 +84,7 @@ def test_benchmark_passages(spark, docs_of, odd_docs):
             assert (r["n_words"], r["n_hit"], r["item_ids"]) == slow_hits(r["text"], items, 5)
             assert set(r["item_ids"]) <= set(r["near_item_ids"])
             assert r["contaminated"] == (r["n_hit"] > 0 and 20 * r["n_hit"] >= r["n_words"])
-        shuffled = decontaminate.find_contamination(docs, benchmark, window=5, broadcast_anchors=0).collect()
+        shuffled = decontaminate.find_contamination(docs, benchmark, window=5, broadcast_rows=0).collect()
         assert sorted(map(repr, shuffled)) == sorted(map(repr, rows))
     empty = decontaminate.find_contamination(docs_of(texts), benchmark.limit(0)).collect()
     assert len(empty) == 8 and all(r["n_hit"] == 0 for r in empty)
