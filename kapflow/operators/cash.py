@@ -79,3 +79,14 @@ def interest_summary(cash_ledger: DataFrame, rates: RateBook) -> DataFrame:
         sum0(F.when(eur < 0, eur)).alias("paid_eur"),
     )
 
+
+def dividend_calendar(cash_ledger: DataFrame, rates: RateBook) -> DataFrame:
+    """Dividends and withholding in EUR per statement, calendar month and currency.
+
+    Bookings without a rate are left out; EUR bookings without a date form a null month.
+    """
+    rows = _converted(bookings(cash_ledger, *SECURITY_SECTIONS), rates)
+    dividend = F.col("section") == DIVIDENDS
+    return rows.groupBy(S, F.trunc("value_date", "month").alias("month"), "currency").agg(
+        sum0(F.when(dividend, F.col("amount_eur"))).alias("dividends_eur"),
+        sum0(F.when(~dividend, F.col("amount_eur"))).alias("withholding_eur"))

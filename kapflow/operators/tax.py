@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from kapflow.functions.codes import LABEL_KEYWORDS, sum0
 from kapflow.operators.book import LedgerBook
+from kapflow.operators.trades import convert_trades
 
 S = "statement_id"
 FORM_LINES = (("Line 18", "line_18"), ("Line 19", "line_19"), ("Line 20", "line_20"),
@@ -162,6 +163,16 @@ def cfd_adjustment(book: LedgerBook) -> DataFrame:
     return statement_figures(book).select(S, "cfd_gains", "cfd_losses", "cfd_dividends")
 
 
+def tax_line_25(book: LedgerBook) -> DataFrame:
+    """Losses from worthless assets: realized losses of expired positions (code part 'Ep').
+
+    Gains of expired short positions do not offset them.
+    """
+    expired = book.realized.filter(F.array_contains(F.split("code", ";"), "Ep"))
+    losses = convert_trades(expired, book.rates).groupBy(S).agg(sum0(F.col("loss_eur")).alias("line_25"))
+    return _zero(book.statements.join(losses, S, "left"), "line_25")
+
+
 def form_lines(book: LedgerBook, include_cfd: bool = False, first_trips: int | None = None) -> DataFrame:
     """One row per statement with columns line_18 ... line_23."""
     f = statement_figures(book, first_trips)

@@ -103,3 +103,20 @@ def asset_currency_pairs(with_asset: DataFrame) -> DataFrame:
         "currency_rank", F.rank().over(Window.partitionBy(S, "asset").orderBy("first_line_no")))
     return ranked.select(S, "asset", "currency", "first_line_no",
                          F.col("asset_rank").cast("int"), F.col("currency_rank").cast("int"))
+
+
+def open_positions(trades: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Futures, options and CFD positions whose quantities do not cancel out by the period's end.
+
+    Trades after the end do not count, trades without a time do. Quantities are
+    summed per day first, so a statement with a large share of all trades is small
+    when its period is joined.
+    """
+    rows = classed_rows(trades.filter(F.col("symbol").isNotNull() & F.col("quantity").isNotNull()))
+    position = [S, "asset_class", "currency", "symbol"]
+    days = rows.groupBy(*position, F.to_date("trade_ts").alias("day")).agg(F.sum("quantity").alias("quantity"))
+    ends = catalog.groupBy(S).agg(F.max("period_end").alias("period_end"))
+    counted = days.join(ends, S).filter(F.col("day").isNull() | (F.col("day") <= F.col("period_end")))
+    return (counted.groupBy(*position)
+            .agg(F.sum("quantity").alias("open_quantity"), F.max("day").alias("last_trade_date"))
+            .filter(F.col("open_quantity") != 0))

@@ -34,12 +34,15 @@ def _missing_reason():
             .when(F.col("rate").isNull(), F.lit("no_rate")))
 
 
+def _cash_flow(multipliers: dict[str, int] | None):
+    return (F.col("trade_price") * multiplier(F.col("asset_class"), multipliers) * (-F.col("quantity").cast("double"))
+            + F.col("comm_fee"))
+
+
 def trade_cash_flow(classed: DataFrame, rates: RateBook, multipliers: dict[str, int] | None = None) -> DataFrame:
     """Classed rows with a complete price, quantity, fee and rate, with ``flow`` and ``pnl_eur``."""
     rows = _flow_inputs(classed, rates).filter(_missing_reason().isNull())
-    flow = (F.col("trade_price") * multiplier(F.col("asset_class"), multipliers) * (-F.col("quantity").cast("double"))
-            + F.col("comm_fee"))
-    return (rows.withColumn("flow", flow)
+    return (rows.withColumn("flow", _cash_flow(multipliers))
             .withColumn("pnl_eur", to_eur(F.col("flow"), F.col("rate"))))
 
 
@@ -121,3 +124,32 @@ def mixed_symbol_trips(trip_rows: DataFrame) -> DataFrame:
         F.sum("pnl_eur").alias("pnl_eur"))
     return stats.filter(F.col("symbols") > 1)
 
+
+def trip_duration(trip_rows: DataFrame) -> DataFrame:
+    """First and last trade date of each trip, the days between, and whether the year changes.
+
+    File order need not be time order, so the dates are the earliest and the
+    latest of all rows. Rows without a trade time do not count; a trip of only
+    such rows has nulls.
+    """
+    spans = trip_rows.groupBy(*TRIP_KEYS, "trip_id").agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"))
+    return spans.withColumns({"days": F.datediff("last_date", "first_date"),
+                              "crosses_year": F.year("first_date") != F.year("last_date")})
+
+
+def trip_broker_reconciliation(classed: DataFrame, rates: RateBook,
+                               multipliers: dict[str, int] | None = None) -> DataFrame:
+    """Cash-flow result against the broker's realized P/L per statement and class, in EUR.
+
+    All trips of a class add up to its cash flows, so both sums come from one
+    pass over the rows and no trip has to be numbered. ``left_out`` counts rows
+    without a quantity or price, which only the broker's figure includes.
+    """
+    rows = _flow_inputs(classed, rates).filter(F.col("rate").isNotNull())
+    sums = rows.groupBy(*TRIP_KEYS).agg(
+        sum0(to_eur(F.col("realized_pl"), F.col("rate"))).alias("broker_eur"),
+        sum0(to_eur(_cash_flow(multipliers), F.col("rate"))).alias("trips_eur"),
+        F.count_if(F.col("quantity").isNull() | F.col("trade_price").isNull()).alias("left_out"))
+    return sums.select(*TRIP_KEYS, "broker_eur", "trips_eur",
+                       (F.col("trips_eur") - F.col("broker_eur")).alias("difference"), "left_out")

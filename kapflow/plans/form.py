@@ -56,6 +56,11 @@ def cfd_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     return tax.cfd_adjustment(ledger_book(spark, folder))
 
 
+def tax_line_25(spark: SparkSession, folder: str) -> DataFrame:
+    """Line 25: losses from positions that expired worthless."""
+    return tax.tax_line_25(ledger_book(spark, folder))
+
+
 def tax_form(spark: SparkSession, folder: str) -> DataFrame:
     """The five form lines per statement, CFDs excluded."""
     return tax.tax_form(ledger_book(spark, folder), include_cfd=False)
@@ -145,3 +150,8 @@ FOREX_EXPOSURE_BY_CURRENCY_SQL = FOREX_BASIS_SQL.replace(
     "\nSELECT statement_id, asset, currency,", "\n, b AS (SELECT statement_id, asset, currency,", 1) + """)
 SELECT statement_id, currency, sum(open_position) AS open_position, sum(pl_forex_eur) AS pl_forex_eur,
        count(*) AS assets FROM b GROUP BY ALL"""
+TAX_LINE_25_SQL = LEDGER_CTES + """
+SELECT s.statement_id, coalesce(sum(c.loss_eur), 0.0) AS line_25
+FROM (SELECT statement_id FROM trade_ledger UNION SELECT statement_id FROM cash_ledger) s
+LEFT JOIN converted c ON c.statement_id = s.statement_id AND list_contains(string_split(c.code, ';'), 'Ep')
+GROUP BY ALL"""

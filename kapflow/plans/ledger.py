@@ -197,6 +197,17 @@ def trades_outside_period(spark: SparkSession, folder: str) -> DataFrame:
     return quality.trades_outside_period(b.trades, read_table(spark, folder, "statement_catalog"))
 
 
+def dividend_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Dividends and withholding per month, for checking bookings against monthly statements."""
+    b = ledger_book(spark, folder)
+    return cash.dividend_calendar(b.cash_ledger, b.rates)
+
+
+def open_derivative_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Derivative positions open at the period's end, for which round-trip figures do not hold."""
+    return trades.open_positions(ledger_book(spark, folder).trades, read_table(spark, folder, "statement_catalog"))
+
+
 # Reference SQL (DuckDB dialect, input tables as views of the same names). The
 # shared CTEs restate the ledger rules in plain SQL; each query's constant
 # selects from them.
@@ -418,3 +429,16 @@ SELECT t.statement_id, t.line_no, CAST(t.trade_ts AS DATE) AS trade_date, c.peri
 FROM trades t JOIN (SELECT DISTINCT statement_id, period_start, period_end FROM statement_catalog) c USING (statement_id)
 WHERE t.trade_ts IS NOT NULL
   AND (CAST(t.trade_ts AS DATE) < c.period_start OR CAST(t.trade_ts AS DATE) > c.period_end)"""
+DIVIDEND_CALENDAR_SQL = LEDGER_CTES + """
+SELECT statement_id, CAST(date_trunc('month', value_date) AS DATE) AS month, currency,
+       coalesce(sum(amount_eur) FILTER (WHERE section = 'Dividends'), 0.0) AS dividends_eur,
+       coalesce(sum(amount_eur) FILTER (WHERE section <> 'Dividends'), 0.0) AS withholding_eur
+FROM classified_eur GROUP BY ALL"""
+OPEN_DERIVATIVE_POSITIONS_SQL = LEDGER_CTES + """
+SELECT statement_id, asset_class, currency, symbol, CAST(sum(quantity) AS BIGINT) AS open_quantity,
+       CAST(max(trade_ts) AS DATE) AS last_trade_date
+FROM trades JOIN (VALUES ('futures', 'Futures'), ('options', 'Options'), ('cfd', 'CFD')) AS c(asset_class, kw)
+  ON contains(asset_category, kw)
+JOIN (SELECT DISTINCT statement_id, period_end FROM statement_catalog) USING (statement_id)
+WHERE symbol IS NOT NULL AND quantity IS NOT NULL AND (trade_ts IS NULL OR CAST(trade_ts AS DATE) <= period_end)
+GROUP BY ALL HAVING sum(quantity) <> 0"""

@@ -44,6 +44,11 @@ CASES = {
     "top_losing_trips": (trips.top_losing_trips, trips.TOP_LOSING_TRIPS_SQL),
     "unmatched_closes": (trips.unmatched_closes, trips.UNMATCHED_CLOSES_SQL),
     "mixed_symbol_trips": (trips.mixed_symbol_trips, trips.MIXED_SYMBOL_TRIPS_SQL),
+    "trip_duration": (trips.trip_duration, trips.TRIP_DURATION_SQL),
+    "trip_broker_reconciliation": (trips.trip_broker_reconciliation, trips.TRIP_BROKER_RECONCILIATION_SQL),
+    "tax_line_25": (form.tax_line_25, form.TAX_LINE_25_SQL),
+    "dividend_calendar": (ledger.dividend_calendar, ledger.DIVIDEND_CALENDAR_SQL),
+    "open_derivative_positions": (ledger.open_derivative_positions, ledger.OPEN_DERIVATIVE_POSITIONS_SQL),
     "asset_labels": (form.asset_labels, form.ASSET_LABELS_SQL),
     "domestic_dividends": (form.domestic_dividends, form.DOMESTIC_DIVIDENDS_SQL),
     "domestic_option_pnl": (form.domestic_option_pnl, form.DOMESTIC_OPTION_PNL_SQL),
