@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and
 # skew-join splitting for hot statements), UTC wall clock so that date and
-# timestamp casts never shift, no web UI, and removal of the checkpoint files
+# timestamp casts never shift, no web UI, stream state on disk instead of in memory, and removal of the checkpoint files
 # a run wrote once nothing refers to them any more.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

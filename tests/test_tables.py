@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kapflow.operators import ingest, merge
 from kapflow.operators.book import LedgerBook
 from kapflow.plans import exports
-from kapflow.sources.tables import read_table
+from kapflow.sources.tables import SCHEMAS, read_table
 from kapflow.streaming import ledger_stream, statement_stream
 
 
@@ -104,12 +104,12 @@ def test_realized_pl_stream_counts_repeats_once(spark, data_dir, scratch):
     data = ledger.filter(F.col("row_kind") == "Data")
     landing = _land(data, scratch, "a")
     _land(data.sample(0.3, seed=1), scratch, "b")
-    ledger_stream.start_realized_pl(spark, landing, rates, table, checkpoint, files_per_batch=1).awaitTermination()
+    ledger_stream.start_realized_pl(spark, landing, table, checkpoint, files_per_batch=1).awaitTermination()
     # Summary rows land after a stop; the restart resumes from the checkpoint.
     _land(ledger.filter(F.col("row_kind") != "Data"), scratch, "c")
     _land(data.sample(0.2, seed=2), scratch, "d")
-    ledger_stream.start_realized_pl(spark, landing, rates, table, checkpoint).awaitTermination()
-    got = sorted(ledger_stream.realized_pl_report(spark, table).collect())
+    ledger_stream.start_realized_pl(spark, landing, table, checkpoint).awaitTermination()
+    got = sorted(ledger_stream.realized_pl_report(spark, table, rates).collect())
     want = sorted(LedgerBook(ledger, read_table(spark, folder, "cash_ledger"), rates).pl.collect())
     assert [(r[0], r[1]) for r in got] == [(r[0], r[1]) for r in want]
     for g, w in zip(got, want):
@@ -129,11 +129,26 @@ def test_summary_rows_decide_labels_even_when_late(spark, scratch):
     rates = spark.createDataFrame([], "currency string, rate_date date, rate double")
     table, checkpoint = f"{scratch}/partials", f"{scratch}/checkpoint"
     landing = _land(trades, scratch, "a")
-    ledger_stream.start_realized_pl(spark, landing, rates, table, checkpoint).awaitTermination()
-    assert [r["asset"] for r in ledger_stream.realized_pl_report(spark, table).collect()] == ["Stocks "]
+    ledger_stream.start_realized_pl(spark, landing, table, checkpoint).awaitTermination()
+    assert [r["asset"] for r in ledger_stream.realized_pl_report(spark, table, rates).collect()] == ["Stocks "]
     _land(late, scratch, "b")
-    ledger_stream.start_realized_pl(spark, landing, rates, table, checkpoint).awaitTermination()
-    assert [r["asset"] for r in ledger_stream.realized_pl_report(spark, table).collect()] == ["Stocks - Held"]
+    ledger_stream.start_realized_pl(spark, landing, table, checkpoint).awaitTermination()
+    assert [r["asset"] for r in ledger_stream.realized_pl_report(spark, table, rates).collect()] == ["Stocks - Held"]
+
+
+def test_a_rate_that_arrives_after_its_trade_counts(spark, scratch):
+    day = datetime.date(2020, 3, 6)
+    trades = spark.createDataFrame(
+        [(1, line, "Data", "Stocks", "USD", "X", datetime.datetime(2020, 3, 6, 10), 1, 1.0, 0.0, 0.0, pl, "C")
+         for line, pl in ((1, 6.0), (2, -2.0))],
+        SCHEMAS["trade_ledger"])
+    table = f"{scratch}/partials"
+    ledger_stream.start_realized_pl(spark, _land(trades, scratch, "a"), table, f"{scratch}/checkpoint").awaitTermination()
+    schema = "currency string, rate_date date, rate double"
+    assert ledger_stream.realized_pl_report(spark, table, spark.createDataFrame([], schema)).count() == 0
+    rates = spark.createDataFrame([("USD", day, 2.0)], schema)
+    assert [tuple(r) for r in ledger_stream.realized_pl_report(spark, table, rates).collect()] == [
+        (1, "Stocks", 4.0, 2.0, 3.0, -1.0)]
 
 
 def test_current_statements_rerun_changes_nothing(spark, data_dir, scratch):
