@@ -13,12 +13,10 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kapflow.llm.joins import BROADCAST_ROWS, broadcast_small
 from kapflow.llm.words import let
 from kapflow.session import shared_dir
 
-# Tables of benchmark words with up to this many rows (some 30 MB) are sent to every executor;
-# larger ones are joined by a shuffle.
-BROADCAST_ROWS = 500_000
 NOT_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
@@ -38,11 +36,6 @@ def build_index(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_
     return docs.sparkSession.read.parquet(path)
 
 
-def _small(table: DataFrame, limit: int) -> DataFrame:
-    """The checkpointed ``table``, marked for broadcast if it has at most ``limit`` rows."""
-    return F.broadcast(table) if table.count() <= limit else table
-
-
 def rarest_terms(items: DataFrame, counts: DataFrame, window: int, rarest: int) -> DataFrame:
     """(item, at, term) of the ``rarest`` least frequent words of every window that could occur.
 
@@ -101,8 +94,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     items = items.checkpoint()
     terms = items.select(F.explode("item_words").alias("term")).distinct().checkpoint()
     postings = build_index(docs, terms, id_col, text_col)
-    counts = _small(postings.groupBy("term").agg(F.count("*").alias("n")).checkpoint(), broadcast_rows)
-    anchors = _small(rarest_terms(items, counts, window, rarest).checkpoint(), broadcast_rows)
+    counts = broadcast_small(postings.groupBy("term").agg(F.count("*").alias("n")).checkpoint(), broadcast_rows)
+    anchors = broadcast_small(rarest_terms(items, counts, window, rarest).checkpoint(), broadcast_rows)
     needed = F.least(F.size("item_words"), F.lit(rarest))
 
     found = (postings.join(anchors, "term").select("id", "item", "at", (F.col("pos") - F.col("at")).alias("shift")))

@@ -51,6 +51,8 @@ def test_lines_on_many_sites(docs_of, odd_docs):
     assert rows[0]["text"] == "Shared line\nown 0" and rows[4]["text"] == "own 4"
     assert rows[4]["n_removed_lines"] == 1 and rows[5]["text"] == "rare\nown" and rows[7]["text"] is None
     kept = lines.remove_shared_lines(docs_of(texts), min_sites=6).collect()
+    shuffled = lines.remove_shared_lines(docs_of(texts), min_sites=5, broadcast_rows=0).collect()
+    assert {r["doc_id"]: r for r in shuffled} == rows
     assert all(r["n_removed_lines"] == 0 for r in kept)
     assert lines.remove_shared_lines(odd_docs).count() == 10
     assert lines.remove_shared_lines(odd_docs.limit(0)).count() == 0
