@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kapflow.functions.codes import DOMESTIC_OPTION_PATTERN, HOME_COUNTRY, MULTIPLIERS
+from kapflow.functions.codes import DOMESTIC_OPTION_PATTERN, HOME_COUNTRY, MULTIPLIERS, asset_classes
 from kapflow.operators import cash, trades, trips
 from kapflow.operators.fx import RateBook
 
@@ -27,7 +27,7 @@ class LedgerBook:
                  domestic_pattern: str = DOMESTIC_OPTION_PATTERN, home_country: str = HOME_COUNTRY):
         """``trade_ledger`` and ``cash_ledger`` follow the typed ledger layout.
 
-        ``category_rows`` (statement_id, asset_category) decide where asset
+        ``category_rows`` (statement_id, line_no, asset_category) decide where asset
         categories split; by default all trade ledger rows. ``statements`` is
         the list of statements that get a tax form; by default every statement
         of either ledger. ``trades_are_clean`` skips the summary-row and repeat
@@ -56,7 +56,7 @@ class LedgerBook:
     def category_rows(self) -> DataFrame:
         if self._category_rows is not None:
             return self._category_rows
-        return self.trade_ledger.select(S, "asset_category")
+        return self.trade_ledger.select(S, "line_no", "asset_category")
 
     @cached_property
     def trades(self) -> DataFrame:
@@ -118,6 +118,8 @@ class LedgerBook:
 
     @cached_property
     def option_statements(self) -> DataFrame:
-        """Statements with at least one realized options row."""
-        return (self.classed.filter(F.col("asset_class") == "options").select(S).distinct()
+        """Statements with at least one realized options row. Repeated rows need not be removed for that."""
+        rows = self.trade_ledger if self._clean else self.trade_ledger.filter(F.col("row_kind") == "Data")
+        options = F.array_contains(asset_classes(F.col("asset_category")), "options")
+        return (trades.realized_rows(rows).filter(options).select(S).distinct()
                 .withColumn("has_options", F.lit(True)))

@@ -116,7 +116,7 @@ class ParsedStatements:
         """Asset categories of every Trades Data, SubTotal and Total row, rejected ones included."""
         return (self.table.filter(F.col("kind").isin("trade", "summary")
                                   | ((F.col("kind") == "reject") & (F.col("section") == TRADES)))
-                .select(S, "asset_category"))
+                .select(S, "line_no", "asset_category"))
 
 
 def write_parsed(parsed: DataFrame, path: str) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kapflow.functions import numbers as N
+from kapflow.operators.book import LedgerBook
+from kapflow.operators.cash import bookings
 from kapflow.operators.fx import RateBook
 from kapflow.operators.running import BLOCK_WIDTH, running_sums
 from kapflow.operators.statements import TRADES, bound_records, field
@@ -54,6 +56,15 @@ def trades_outside_period(trades: DataFrame, catalog: DataFrame) -> DataFrame:
     return joined.filter(outside).select(S, "line_no", "trade_date", "period_start", "period_end")
 
 
+def rows_without_rate(book: LedgerBook) -> DataFrame:
+    """Realized trades and cash bookings of the book that no rate covers."""
+    t = book.realized.select(F.lit("trade").alias("source"), S, "line_no", "currency",
+                             F.to_date("trade_ts").alias("on_date"))
+    c = bookings(book.cash_ledger).select(F.lit("cash").alias("source"), S, "line_no", "currency",
+                                          F.col("value_date").alias("on_date"))
+    return unconvertible(t.unionByName(c), book.rates)
+
+
 def unconvertible(candidates: DataFrame, rates: RateBook) -> DataFrame:
     """Rows (source, statement_id, line_no, currency, on_date) without a EUR rate, with a reason."""
     attached = rates.attach(candidates, "currency", "on_date")

@@ -59,3 +59,18 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: dic
     joined = windowed.join(offsets, keys + [blk], "inner")
     keep = [F.col(c) for c in df.columns if c not in values]
     return joined.select(*keep, *[(F.col(f"_o_{n}") + F.col(f"_i_{n}")).alias(n) for n in values])
+
+
+def join_by_range(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner",
+                  block_width: int = BLOCK_WIDTH) -> DataFrame:
+    """Join ``facts`` (one row per ``keys``, with ``last_line_no``) to every row of its key.
+
+    Each fact is repeated once per line range of its key and the join is on key
+    and range, so one huge statement is spread over many tasks.
+    """
+    def block(line_no: str) -> Column:
+        return F.greatest(F.floor(F.coalesce(F.col(line_no), F.lit(0)) / F.lit(block_width)), F.lit(0).cast("bigint"))
+
+    ranged = facts.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"), block("last_line_no"))))
+    return (rows.withColumn("_blk", block("line_no"))
+            .join(ranged.drop("last_line_no"), [*keys, "_blk"], how).drop("_blk"))

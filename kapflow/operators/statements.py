@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kapflow.functions.csvtext import clean_line, comma_pieces, csv_fields, leading_field_in
+from kapflow.operators.running import join_by_range
 
 S = "statement_id"
 TRADES = "Trades"
@@ -85,16 +86,17 @@ def first_headers(statement_lines: DataFrame, sections: Sequence[str]) -> DataFr
 def bound_records(statement_lines: DataFrame, sections: Sequence[str], keep_unbound: bool = False) -> DataFrame:
     """Records after their section's first header, carrying that header.
 
-    The join is on (statement_id, section): one header row per key, so a
-    statement with many records only repeats its small header array. With
+    The header is joined by statement, section and line range, so a statement
+    with a large share of all lines is spread over many tasks. With
     ``keep_unbound``, records before the first header (or in a section without
     one) stay too, with a null header, so every record is accounted for.
     """
     r = section_lines(statement_lines, sections)
-    heads = first_headers(statement_lines, sections)
+    last = statement_lines.groupBy(S).agg(F.max("line_no").alias("last_line_no"))
+    heads = first_headers(statement_lines, sections).join(last, S)
     if not keep_unbound:
-        return r.join(heads, [S, "section"]).filter(F.col("line_no") > F.col("header_line_no"))
-    joined = r.join(heads, [S, "section"], "left")
+        return join_by_range(r, heads, [S, "section"]).filter(F.col("line_no") > F.col("header_line_no"))
+    joined = join_by_range(r, heads, [S, "section"], "left")
     later = F.col("line_no") > F.col("header_line_no")
     return (joined.filter(F.col("header_line_no").isNull() | (F.col("line_no") != F.col("header_line_no")))
             .withColumn("header", F.when(later, F.col("header"))))

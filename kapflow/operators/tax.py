@@ -17,7 +17,7 @@ for filing as they stand:
 
 Each input is reduced to one row per statement, the reduced rows are folded
 into one table of figures per statement, and the lines become
-``(name, value)`` rows at the end.
+``(name, value)`` rows at the end. A single line computes only its own inputs.
 """
 
 from __future__ import annotations
@@ -70,39 +70,42 @@ _FIGURES = ["line_20", "line_23", "futures_loss", "cfd_gains", "cfd_losses", "di
             "option_trip_losses", "dom_trips"]
 
 
-def statement_figures(book: LedgerBook, first_trips: int | None = None) -> DataFrame:
-    """One row per statement with every input figure of the form, missing ones 0.
-
-    Domestic option income is the net result of option trips whose symbol
-    matches the book's ``domestic_pattern``; with ``first_trips=n`` it is the
-    net result of the statement's first n option trips instead (for
-    statements whose symbols do not name the underlying).
-
-    Each source is first reduced to one row per statement; the reduced rows
-    are stacked and folded with a single aggregation on ``statement_id``
-    instead of a chain of joins.
-    """
-    pattern, home = book.domestic_pattern, book.home_country
+def _dividends(book: LedgerBook) -> DataFrame:
     amt = F.col("amount_eur")
-    div = book.dividends.groupBy(S).agg(
+    return book.dividends.groupBy(S).agg(
         F.sum(amt).alias("dividends_eur"),
-        sum0(F.when(F.col("country") == home, amt)).alias("dividends_de_eur"),
+        sum0(F.when(F.col("country") == book.home_country, amt)).alias("dividends_de_eur"),
         sum0(F.when(F.col("asset") == "CFDs", amt)).alias("dividends_cfds"))
-    interest = book.interest.groupBy(S).agg(F.sum("received_eur").alias("interest_received_eur"))
+
+
+def _interest(book: LedgerBook) -> DataFrame:
+    return book.interest.groupBy(S).agg(F.sum("received_eur").alias("interest_received_eur"))
+
+
+def _option_trips(book: LedgerBook, first_trips: int | None = None) -> DataFrame:
     pnl = F.col("pnl_eur")
     if first_trips is None:
-        domestic = F.coalesce(F.col("symbol").rlike(pattern), F.lit(False))
+        domestic = F.coalesce(F.col("symbol").rlike(book.domestic_pattern), F.lit(False))
     else:
         domestic = F.col("trip_id") < first_trips
-    trips = (book.trips.filter(F.col("asset_class") == "options").groupBy(S).agg(
+    sums = (book.trips.filter(F.col("asset_class") == "options").groupBy(S).agg(
         sum0(F.when(pnl > 0, pnl)).alias("option_trip_gains"),
         sum0(F.when(pnl < 0, pnl)).alias("option_trip_losses"),
         sum0(F.when(domestic, pnl)).alias("dom_trips")))
-    options = book.option_statements.select(S, "has_options")
-    parts = [book.statements.select(S), _labelled_assets(book), div, interest, trips, options]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    return sums.unionByName(book.option_statements.select(S, "has_options"), allowMissingColumns=True)
+
+
+def statement_figures(book: LedgerBook, *inputs: DataFrame) -> DataFrame:
+    """One row per statement with the figures of the form that ``inputs`` decide, others 0.
+
+    The inputs have one or two rows per statement, so they are stacked and folded with a
+    single aggregation on ``statement_id`` instead of a chain of joins.
+    """
+    stacked = book.statements.select(
+        S, *[F.lit(None).cast("string").alias(c) for c in _LABELS],
+        *[F.lit(None).cast("double").alias(c) for c in _FIGURES], F.lit(None).cast("boolean").alias("has_options"))
+    for part in inputs:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
     folded = stacked.groupBy(S).agg(
         *[F.coalesce(F.max(c), F.lit("")).alias(c) for c in _LABELS],
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in _FIGURES],
@@ -122,15 +125,15 @@ def statement_figures(book: LedgerBook, first_trips: int | None = None) -> DataF
 
 def asset_labels(book: LedgerBook) -> DataFrame:
     """Per statement, the smallest asset label containing each keyword, or ''."""
-    return statement_figures(book).select(S, *_LABELS)
+    return statement_figures(book, _labelled_assets(book)).select(S, *_LABELS)
 
 
 def domestic_dividends(book: LedgerBook) -> DataFrame:
-    return statement_figures(book).select(S, "dividends_eur", "dividends_de_eur")
+    return statement_figures(book, _dividends(book)).select(S, "dividends_eur", "dividends_de_eur")
 
 
 def domestic_option_pnl(book: LedgerBook) -> DataFrame:
-    return statement_figures(book).select(S, "has_options", "dom_opt")
+    return statement_figures(book, _option_trips(book)).select(S, "has_options", "dom_opt")
 
 
 def broker_option_gains(book: LedgerBook) -> DataFrame:
@@ -144,23 +147,23 @@ def broker_option_gains(book: LedgerBook) -> DataFrame:
 
 
 def tax_line_18(book: LedgerBook) -> DataFrame:
-    return statement_figures(book).select(S, "interest_received_eur", "dom_opt", "line_18")
+    return statement_figures(book, _interest(book), _option_trips(book)).select(S, "interest_received_eur", "dom_opt", "line_18")
 
 
 def tax_lines_20_23(book: LedgerBook) -> DataFrame:
-    return statement_figures(book).select(S, "line_20", "line_23")
+    return statement_figures(book, _labelled_assets(book)).select(S, "line_20", "line_23")
 
 
 def tax_line_22(book: LedgerBook) -> DataFrame:
-    return statement_figures(book).select(S, "futures_loss", "option_trip_losses", "line_22")
+    return statement_figures(book, _labelled_assets(book), _option_trips(book)).select(S, "futures_loss", "option_trip_losses", "line_22")
 
 
 def tax_line_19(book: LedgerBook) -> DataFrame:
-    return statement_figures(book).select(S, "opt_prem", "line_19")
+    return statement_figures(book, _labelled_assets(book), _dividends(book), _option_trips(book)).select(S, "opt_prem", "line_19")
 
 
 def cfd_adjustment(book: LedgerBook) -> DataFrame:
-    return statement_figures(book).select(S, "cfd_gains", "cfd_losses", "cfd_dividends")
+    return statement_figures(book, _labelled_assets(book), _dividends(book)).select(S, "cfd_gains", "cfd_losses", "cfd_dividends")
 
 
 def tax_line_25(book: LedgerBook) -> DataFrame:
@@ -174,8 +177,15 @@ def tax_line_25(book: LedgerBook) -> DataFrame:
 
 
 def form_lines(book: LedgerBook, include_cfd: bool = False, first_trips: int | None = None) -> DataFrame:
-    """One row per statement with columns line_18 ... line_23."""
-    f = statement_figures(book, first_trips)
+    """One row per statement with columns line_18 ... line_23.
+
+    Domestic option income is the net result of option trips whose symbol
+    matches the book's ``domestic_pattern``; with ``first_trips=n`` it is the
+    net result of the statement's first n option trips instead (for
+    statements whose symbols do not name the underlying).
+    """
+    f = statement_figures(book, _labelled_assets(book), _dividends(book), _interest(book),
+                          _option_trips(book, first_trips))
     if include_cfd:
         f = f.withColumns({"line_22": F.col("line_22") + F.col("cfd_losses"),
                            "line_19": F.col("line_19") + F.col("cfd_gains") + F.col("cfd_dividends")})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kapflow.functions.codes import asset_classes, gain_part, is_close, loss_part, sum0
 from kapflow.operators.fx import RateBook, to_eur
+from kapflow.operators.running import join_by_range
 
 S = "statement_id"
 TRADE_COLUMNS = ["statement_id", "line_no", "asset_category", "currency", "symbol", "trade_ts",
@@ -31,9 +32,18 @@ def realized_rows(trades: DataFrame) -> DataFrame:
 
 
 def category_pieces(category_rows: DataFrame) -> DataFrame:
-    """Per statement, the most pieces any asset category splits into at '-'."""
+    """Per statement, the most pieces any asset category splits into at '-', and the last line."""
     return (category_rows.groupBy(S)
-            .agg(F.max(F.size(F.split("asset_category", "-", -1))).alias("_pieces")))
+            .agg(F.max(F.size(F.split("asset_category", "-", -1))).alias("_pieces"),
+                 F.max("line_no").alias("last_line_no")))
+
+
+def _with_labels(rows: DataFrame) -> DataFrame:
+    cat = F.col("asset_category")
+    split = (F.col("_pieces") == 2) & cat.contains("-")
+    keep = [F.col(c) for c in rows.columns if c not in ("asset", "category", "_pieces", "last_line_no")]
+    return rows.select(*keep, F.when(split, F.substring_index(cat, "-", 1)).otherwise(cat).alias("asset"),
+                       F.when(split, F.substring_index(cat, "-", -1)).alias("category"))
 
 
 def asset_split(rows: DataFrame, category_rows: DataFrame) -> DataFrame:
@@ -45,13 +55,7 @@ def asset_split(rows: DataFrame, category_rows: DataFrame) -> DataFrame:
     ``category_rows`` are all rows whose categories decide the split, summary
     rows included.
     """
-    pieces = category_pieces(category_rows)
-    cat = F.col("asset_category")
-    split = (F.col("_pieces") == 2) & cat.contains("-")
-    keep = [F.col(c) for c in rows.columns if c not in ("asset", "category")]
-    return rows.join(pieces, S, "left").select(
-        *keep, F.when(split, F.substring_index(cat, "-", 1)).otherwise(cat).alias("asset"),
-        F.when(split, F.substring_index(cat, "-", -1)).alias("category"))
+    return _with_labels(join_by_range(rows, category_pieces(category_rows), [S], "left"))
 
 
 def classed_rows(realized: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def pl_by_currency_asset(converted: DataFrame, category_rows: DataFrame) -> Data
     trades is reduced before its label rule (see ``asset_split``) is joined.
     """
     sums = converted.groupBy(S, "currency", "asset_category").agg(*_pl_sums())
-    return asset_split(sums, category_rows).groupBy(S, "currency", "asset").agg(*_pl_sums())
+    return _with_labels(sums.join(category_pieces(category_rows), S, "left")).groupBy(S, "currency", "asset").agg(*_pl_sums())
 
 
 def pl_by_asset(pl_detail: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kapflow.functions.codes import sum0
 from kapflow.operators import catalog, merge, tax
 from kapflow.operators.book import LedgerBook
-from kapflow.plans.ledger import LEDGER_CTES, ledger_book
+from kapflow.plans.ledger import LEDGER_CTES
 from kapflow.session import shared_dir
 from kapflow.sources.tables import load_tables, read_table
 
@@ -46,7 +46,10 @@ def _chosen_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _book(spark: SparkSession, folder: str, statements: DataFrame) -> LedgerBook:
-    return ledger_book(spark, folder, statements=statements)
+    """All reports of the given statements only; the rows of others are left out first."""
+    trades, cash_rows = (read_table(spark, folder, name).join(statements.select(S), S, "left_semi")
+                         for name in ("trade_ledger", "cash_ledger"))
+    return LedgerBook(trades, cash_rows, read_table(spark, folder, "fx_rates"), statements=statements)
 
 
 def tax_form_current(spark: SparkSession, folder: str) -> DataFrame:

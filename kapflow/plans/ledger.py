@@ -176,12 +176,7 @@ def fx_rate_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def unconvertible_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Realized trades and cash bookings that no rate covers, with the reason."""
-    b = ledger_book(spark, folder)
-    t = b.realized.select(F.lit("trade").alias("source"), S, "line_no", "currency",
-                          F.to_date("trade_ts").alias("on_date"))
-    c = cash.bookings(b.cash_ledger).select(F.lit("cash").alias("source"), S, "line_no", "currency",
-                                            F.col("value_date").alias("on_date"))
-    return quality.unconvertible(t.unionByName(c), b.rates)
+    return quality.rows_without_rate(ledger_book(spark, folder))
 
 
 def duplicate_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
