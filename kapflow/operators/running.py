@@ -22,10 +22,11 @@ BLOCK_WIDTH = 1 << 16
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: dict[str, Column],
-                 inclusive: bool = True, block_width: int = BLOCK_WIDTH, materialize: bool = True) -> DataFrame:
+                 inclusive: bool = True, block_width: int = BLOCK_WIDTH, materialize: bool = True,
+                 then_by: Sequence[str] = ()) -> DataFrame:
     """Add one column per ``values`` entry: the sum of that value over the rows of
     the same ``keys`` whose ``order_col`` is smaller (and equal, when inclusive).
-    Sums over no rows are 0.
+    Sums over no rows are 0. Rows with an equal ``order_col`` are ordered by ``then_by``.
 
     The input is shuffled once, by (keys, block). One window pass gives each
     row its running sum inside the block and the block's total; the totals
@@ -45,7 +46,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: dic
         shared_dir(df.sparkSession)
         staged = staged.checkpoint(eager=True)
     upto = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, upto)
+    inside = Window.partitionBy(*keys, blk).orderBy(order_col, *then_by).rowsBetween(Window.unboundedPreceding, upto)
     block = Window.partitionBy(*keys, blk)
     windowed = staged.withColumns({
         **{f"_i_{n}": F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)) for n in values},

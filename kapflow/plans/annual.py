@@ -1,4 +1,4 @@
-"""The yearly tax report of every account, from delivered CSV statements and typed ledgers alike."""
+"""Jobs per account across its statements: the yearly tax report and matched stock sales."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kapflow.operators import catalog, quality, tax
 from kapflow.operators.book import LedgerBook
+from kapflow.operators.fx import RateBook
+from kapflow.operators.lots import match_lots
 from kapflow.operators.trades import trade_rows
 from kapflow.plans.statements import ingest_all
 from kapflow.session import shared_dir
@@ -52,3 +54,13 @@ def annual_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("rejected_rows", "unconverted_rows")]
     report.select("account_ref", "tax_year", S, "source", *amounts, *counts).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
+
+
+def fifo_stock_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's stock sales matched with its purchases across tax years, for gains by the first-in-first-out rule."""
+    tables = load_tables(spark, folder)
+    current = catalog.current_statements(tables.statement_catalog).filter(F.col("source") == "ledger")
+    stocks = trade_rows(tables.trade_ledger.filter(
+        F.col("asset_category").contains("Stock") & F.col("symbol").isNotNull()
+        & F.col("trade_ts").isNotNull() & F.col("quantity").isNotNull()))
+    return match_lots(stocks.join(current.select(S, "account_ref"), S), RateBook(tables.fx_rates))
