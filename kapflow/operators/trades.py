@@ -8,7 +8,7 @@ P/L rows stay, so opening trades remain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import asset_classes, gain_part, is_close, loss_part, sum0
@@ -32,16 +32,18 @@ def realized_rows(trades: DataFrame) -> DataFrame:
 
 
 def category_pieces(category_rows: DataFrame) -> DataFrame:
-    """Per statement, the most pieces any asset category splits into at '-', and the last line."""
-    return (category_rows.groupBy(S)
-            .agg(F.max(F.size(F.split("asset_category", "-", -1))).alias("_pieces"),
-                 F.max("line_no").alias("last_line_no")))
+    """Per statement, the most pieces any asset category splits into at '-'."""
+    return category_rows.groupBy(S).agg(_most_pieces())
+
+
+def _most_pieces() -> Column:
+    return F.max(F.size(F.split("asset_category", "-", -1))).alias("_pieces")
 
 
 def _with_labels(rows: DataFrame) -> DataFrame:
     cat = F.col("asset_category")
     split = (F.col("_pieces") == 2) & cat.contains("-")
-    keep = [F.col(c) for c in rows.columns if c not in ("asset", "category", "_pieces", "last_line_no")]
+    keep = [F.col(c) for c in rows.columns if c not in ("asset", "category", "_pieces")]
     return rows.select(*keep, F.when(split, F.substring_index(cat, "-", 1)).otherwise(cat).alias("asset"),
                        F.when(split, F.substring_index(cat, "-", -1)).alias("category"))
 
@@ -55,7 +57,8 @@ def asset_split(rows: DataFrame, category_rows: DataFrame) -> DataFrame:
     ``category_rows`` are all rows whose categories decide the split, summary
     rows included.
     """
-    return _with_labels(join_by_range(rows, category_pieces(category_rows), [S], "left"))
+    pieces = category_rows.groupBy(S).agg(_most_pieces(), F.max("line_no").alias("last_line_no"))
+    return _with_labels(join_by_range(rows, pieces, [S], "left"))
 
 
 def classed_rows(realized: DataFrame) -> DataFrame:
