@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kapflow.llm.joins import broadcast_small
 from kapflow.llm.words import SPACE_RUN, has_word, let, line_key, without_lines, words
 from kapflow.session import shared_dir
 
@@ -41,17 +44,40 @@ def text_metrics(text: Column) -> dict[str, Column]:
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))}
 
 
+def common_lines(docs: DataFrame, id_col: str, text_col: str, host: Column, failed: Callable, line_share: float,
+                 line_texts: int) -> DataFrame:
+    """(_id, _lost, _removed): how many words every document loses to boilerplate, and the keys of those lines."""
+    lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), has_word)
+    # Fewer texts than documents have a line, so only lines of enough documents need their texts counted.
+    spread = (docs.select(host.alias("host"), F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line"))
+              .groupBy("host", "line").count().where(F.col("count") > line_texts).select("host", "line").checkpoint())
+    each = F.transform(lines, lambda x: F.struct(line_key(x).alias("line"), F.size(words(x)).alias("n")))
+    found = (docs.select(F.col(id_col).alias("_id"), host.alias("host"), F.xxhash64(text_col).alias("text"),
+                         text_metrics(F.col(text_col))["_w"].alias("w"), each.alias("lines"))
+             .select("_id", "host", "text", failed(F.col("w.n"), F.col("w.repeats")).alias("failed"), F.inline("lines"))
+             .join(broadcast_small(spread), ["host", "line"]).checkpoint())
+    hosts = docs.groupBy(host.alias("host")).agg(F.countDistinct(F.xxhash64(text_col)).alias("texts"))
+    common = (found.groupBy("host", "line")
+              .agg(F.countDistinct("text").alias("n_texts"), F.min(F.when(~F.col("failed"), F.col("_id"))).alias("keeper"))
+              .where(F.col("n_texts") > line_texts).join(hosts, "host")
+              .where(F.col("n_texts") > line_share * F.col("texts")).select("host", "line", "keeper").checkpoint())
+    return (found.join(broadcast_small(common), ["host", "line"]).where("_id <> keeper").groupBy("_id")
+            .agg(F.sum("n").alias("_lost"), F.collect_set("line").alias("_removed")))
+
+
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                         min_words: int = 10, max_repeat_share: float = 0.2,
-                        line_share: float = 0.05, line_docs: int = 20) -> DataFrame:
+                        line_share: float = 0.05, line_texts: int = 20) -> DataFrame:
     """``docs`` with its text metrics, base_failed, kept and cleaned.
 
     * ``base_failed``: fewer than ``min_words`` words, or more than
       ``max_repeat_share`` of them in runs of five words that the text repeats.
-    * A line is boilerplate where more than ``line_docs`` documents of the host, and more than
-      ``line_share`` of them, have it (lower case, trimmed). ``cleaned`` is the text
-      without such lines.
-    * ``kept``: not failed, and at least ``min_words`` words outside boilerplate.
+    * A line is boilerplate where more than ``line_texts`` different texts of the host, and more than
+      ``line_share`` of them, have it (lower case, trimmed). Copies of one text count once, so
+      they don't turn its lines into boilerplate. The document with the smallest id among those
+      that didn't fail keeps the line, so a group of near-copies leaves one whole document.
+      ``cleaned`` is the text without the boilerplate that others keep.
+    * ``kept``: not failed, and at least ``min_words`` words in ``cleaned``.
 
     Null texts count as empty and fail. Documents without a host form one
     of their own. Ids must be unique and not null for the line rule: rows that share an id lose the lines of
@@ -59,25 +85,18 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     shared_dir(docs.sparkSession)
     host = F.coalesce(F.col(host_col), F.lit(""))
-    lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), has_word)
-    spread = (docs.select(host.alias("host"), F.explode(F.array_distinct(F.transform(lines, line_key))).alias("line"))
-              .groupBy("host", "line").count().where(F.col("count") > line_docs))
-    hosts = docs.groupBy(host.alias("host")).agg(F.count("*").alias("docs"))
-    common = spread.join(hosts, "host").where(F.col("count") > line_share * F.col("docs")).select("host", "line").checkpoint()
+    share = F.lit(round(100 * max_repeat_share))
 
-    each = F.explode(F.transform(lines, lambda x: F.struct(line_key(x).alias("line"), F.size(words(x)).alias("n"))))
-    removed = (docs.select(F.col(id_col).alias("_id"), host.alias("host"), each.alias("x")).select("_id", "host", "x.*")
-               .join(common, ["host", "line"]).groupBy("_id")
-               .agg(F.sum("n").alias("_lost"), F.collect_set("line").alias("_removed")))
+    def failed(n_words: Column, n_repeat_words: Column) -> Column:
+        return (n_words < min_words) | (100 * n_repeat_words > share * n_words)
 
+    removed = common_lines(docs, id_col, text_col, host, failed, line_share, line_texts)
     names = {*METRICS, "base_failed", "kept", "cleaned"}
     measured = docs.select(*[c for c in docs.columns if c not in names or c in (id_col, text_col)],
                            *[v.alias(k) for k, v in text_metrics(F.col(text_col)).items()])
-    share = F.lit(round(100 * max_repeat_share))
     return (measured.withColumns({"n_words": F.col("_w.n"), "n_repeat_words": F.col("_w.repeats")})
             .withColumns({m: F.col(m).cast("long") for m in METRICS})
-            .withColumn("base_failed", (F.col("n_words") < min_words)
-                        | (100 * F.col("n_repeat_words") > share * F.col("n_words")))
+            .withColumn("base_failed", failed(F.col("n_words"), F.col("n_repeat_words")))
             .join(removed, F.col(id_col) == F.col("_id"), "left")
             .withColumns({"kept": ~F.col("base_failed")
                           & (F.col("n_words") - F.coalesce("_lost", F.lit(0)) >= min_words),

@@ -40,11 +40,23 @@ def test_common_lines_of_a_host_deplete_documents(docs_of):
     menu = "home news about contact all the usual words of a menu"
     docs = docs_of([(f"{menu}\n{x}", "a") for x in own] + [(menu, "a"), (menu, "b")])
     rows = {r["doc_id"]: r for r in quality.apply_quality_rules(docs).collect()}
-    assert all(rows[i]["kept"] and rows[i]["cleaned"] == own[i] for i in range(30))
+    assert rows[0]["kept"] and rows[0]["cleaned"] == f"{menu}\n{own[0]}"
+    assert all(rows[i]["kept"] and rows[i]["cleaned"] == own[i] for i in range(1, 30))
     assert not rows[30]["kept"] and not rows[30]["base_failed"]
     assert rows[31]["kept"] and rows[31]["cleaned"] == menu
 
 
+def test_copies_are_not_boilerplate(docs_of):
+    """Made-up texts: exact copies all stay, near-copies leave the first that is good, with all its lines."""
+    article = "\n".join(" ".join(f"l{i}w{j}" for j in range(8)) for i in range(5))
+    near = "\n".join(" ".join(f"n{i}w{j}" for j in range(8)) for i in range(5))
+    docs = docs_of([(article, "a")] * 40 + [(near.split("\n")[0], "b")] + [(f"{near}\nseen {i}", "b") for i in range(40)])
+    rows = {r["doc_id"]: r for r in quality.apply_quality_rules(docs).collect()}
+    assert all(rows[i]["kept"] and rows[i]["cleaned"] == article for i in range(40))
+    assert rows[41]["kept"] and rows[41]["cleaned"] == f"{near}\nseen 0"
+    assert not any(rows[i]["kept"] for i in range(42, 81))
+
+
 def test_lines_on_many_sites(docs_of, odd_docs):
     texts = [(f"Shared line\nown {i}", f"site{i}") for i in range(5)] + [("rare\nown", "x"), ("rare", "x"), (None, "y")]
     rows = {r["doc_id"]: r for r in lines.remove_shared_lines(docs_of(texts), min_sites=5).collect()}
