@@ -44,8 +44,7 @@ def text_metrics(text: Column) -> dict[str, Column]:
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))}
 
 
-def common_lines(docs: DataFrame, id_col: str, text_col: str, host: Column, failed: Callable, line_share: float,
-                 line_texts: int) -> DataFrame:
+def common_lines(docs: DataFrame, id_col: str, text_col: str, host: Column, failed: Callable, line_texts: int) -> DataFrame:
     """(_id, _lost, _removed): how many words every document loses to boilerplate, and the keys of those lines."""
     lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), has_word)
     # Fewer texts than documents have a line, so only lines of enough documents need their texts counted.
@@ -56,24 +55,21 @@ def common_lines(docs: DataFrame, id_col: str, text_col: str, host: Column, fail
                          text_metrics(F.col(text_col))["_w"].alias("w"), each.alias("lines"))
              .select("_id", "host", "text", failed(F.col("w.n"), F.col("w.repeats")).alias("failed"), F.inline("lines"))
              .join(broadcast_small(spread), ["host", "line"]).checkpoint())
-    hosts = docs.groupBy(host.alias("host")).agg(F.countDistinct(F.xxhash64(text_col)).alias("texts"))
     common = (found.groupBy("host", "line")
               .agg(F.countDistinct("text").alias("n_texts"), F.min(F.when(~F.col("failed"), F.col("_id"))).alias("keeper"))
-              .where(F.col("n_texts") > line_texts).join(hosts, "host")
-              .where(F.col("n_texts") > line_share * F.col("texts")).select("host", "line", "keeper").checkpoint())
+              .where(F.col("n_texts") > line_texts).select("host", "line", "keeper").checkpoint())
     return (found.join(broadcast_small(common), ["host", "line"]).where("_id <> keeper").groupBy("_id")
             .agg(F.sum("n").alias("_lost"), F.collect_set("line").alias("_removed")))
 
 
 def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                        min_words: int = 10, max_repeat_share: float = 0.2,
-                        line_share: float = 0.05, line_texts: int = 20) -> DataFrame:
+                        min_words: int = 10, max_repeat_share: float = 0.2, line_texts: int = 20) -> DataFrame:
     """``docs`` with its text metrics, base_failed, kept and cleaned.
 
     * ``base_failed``: fewer than ``min_words`` words, or more than
       ``max_repeat_share`` of them in runs of five words that the text repeats.
-    * A line is boilerplate where more than ``line_texts`` different texts of the host, and more than
-      ``line_share`` of them, have it (lower case, trimmed). Copies of one text count once, so
+    * A line is boilerplate where more than ``line_texts`` different texts of the host have it (lower
+      case, trimmed), however large the host is. Copies of one text count once, so
       they don't turn its lines into boilerplate. The document with the smallest id among those
       that didn't fail keeps the line, so a group of near-copies leaves one whole document.
       ``cleaned`` is the text without the boilerplate that others keep.
@@ -90,7 +86,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def failed(n_words: Column, n_repeat_words: Column) -> Column:
         return (n_words < min_words) | (100 * n_repeat_words > share * n_words)
 
-    removed = common_lines(docs, id_col, text_col, host, failed, line_share, line_texts)
+    removed = common_lines(docs, id_col, text_col, host, failed, line_texts)
     names = {*METRICS, "base_failed", "kept", "cleaned"}
     measured = docs.select(*[c for c in docs.columns if c not in names or c in (id_col, text_col)],
                            *[v.alias(k) for k, v in text_metrics(F.col(text_col)).items()])

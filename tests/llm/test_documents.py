@@ -57,6 +57,13 @@ def test_copies_are_not_boilerplate(docs_of):
     assert not any(rows[i]["kept"] for i in range(42, 81))
 
 
+def test_boilerplate_of_a_large_host(docs_of):
+    own = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(900)]
+    docs = docs_of([(f"share this page\n{x}" if i < 30 else x, "a") for i, x in enumerate(own)])
+    rows = {r["doc_id"]: r["cleaned"] for r in quality.apply_quality_rules(docs).collect()}
+    assert rows[0] == f"share this page\n{own[0]}" and all(rows[i] == own[i] for i in range(1, 900))
+
+
 def test_lines_on_many_sites(docs_of, odd_docs):
     texts = [(f"Shared line\nown {i}", f"site{i}") for i in range(5)] + [("rare\nown", "x"), ("rare", "x"), (None, "y")]
     rows = {r["doc_id"]: r for r in lines.remove_shared_lines(docs_of(texts), min_sites=5).collect()}
