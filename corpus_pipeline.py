@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kapflow.llm import decontaminate, jobs, lines, pieces, quality, simhash
+from kapflow.llm.joins import broadcast_small
 from kapflow.session import shared_dir
 
 
@@ -26,10 +27,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near-copies."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return _documents(docs.join(first, "doc_id", "left_semi"), docs)
+    """One document of each group of near-copies: the one with the smallest id, if any has one.
+
+    Ids may be null or repeated. Rows are told apart by their id and a hash of all their
+    columns, so only rows that are equal throughout share a key, and one of those is kept.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("hash"))
+    keyed = docs.withColumn("_row", key)
+    groups = simhash.near_duplicates(keyed, id_col="_row")
+    first = groups.where(F.col("_row") == F.col("component_id")).groupBy("_row").count().checkpoint()
+    single = keyed.join(first.where("count = 1"), "_row", "left_semi")
+    repeated = keyed.join(broadcast_small(first.where("count > 1").select("_row")), "_row", "left_semi")
+    return _documents(single.union(repeated.dropDuplicates(["_row"])), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

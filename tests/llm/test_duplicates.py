@@ -1,6 +1,7 @@
 import random
 import re
 
+import corpus_pipeline
 from kapflow.llm import components, simhash
 from xxhash import xxh64_intdigest
 
@@ -56,3 +57,14 @@ def test_near_duplicates(docs_of, odd_docs):
     assert prints[0] == f"{slow_fingerprint('other text here'):016x}"
     assert simhash.near_duplicates(odd_docs).count() == 10
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    """Made-up rows with null and repeated ids."""
+    text = {x: " ".join(f"{x}{i}" for i in range(30)) for x in "abcdef"}
+    rows = [(None, text["a"], "s"), (None, text["b"], "s"), (None, text["b"], "s"), (7, text["c"], "s"), (7, text["c"], "s"),
+            (7, text["c"], "t"), (7, text["d"], "s"), (None, text["e"], "s"), (9, text["e"], "s"), (8, text["e"], "s"), (1, text["f"], "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [
+        ("a", None), ("b", None), ("c", 7), ("d", 7), ("e", 8), ("f", 1)]
