@@ -26,6 +26,19 @@ def test_pages_without_an_article_element():
     assert html.main_text(page) == f"{text.strip()}\n\nYes.\n\n{text.strip()}"
 
 
+def test_articles_inside_containers_named_after_side_parts():
+    text = "A long sentence with many words that tells the reader something. " * 3
+    article = f"<h1>Title</h1><p>{text}</p><p>Short.</p>"
+    found = f"Title\n\n{text.strip()}\n\nShort."
+    menu = "<nav><a href='/'>Home</a></nav><div class='sidebar'><article>Another story</article></div>"
+    for page in (f"<form id='aspnetForm'>{menu}<select><option>Choose</select><div>{article}</div></form>",
+                 f"<div class='content-sidebar-wrap'>{menu}<main>{article}</main></div>",
+                 f"<div class='has-sidebar'>{menu}<div>{article}</div></div>",
+                 f"<div class='sidebar'>{menu}<main>{article}</main></div>",
+                 f"<div class='widget'>{menu}<article>{article}</article></div><p>Our site</p>"):
+        assert html.main_text(f"<body>{page}</body>").removesuffix("\n\nOur site") == found
+
+
 def test_languages_use_all_evidence(spark):
     samples = {"en": "the house and the water of the people", "de": "das haus und das wasser der leute sind"}
     texts = spark.createDataFrame([(i, samples[x], x) for i, x in enumerate(["en", "de"] * 20)],
