@@ -3,7 +3,8 @@
 The page is parsed as a stream of events and cut into lines at block tags. Each line
 has a ratio of text characters to inline tags. The ratios are smoothed with a Gaussian
 along the page, and a threshold between their two clusters tells content from
-the rest. A region (an article, or else a page section) is kept whole if one of its lines is content.
+the rest. An article is kept whole if one of its lines is content. On pages without one, the
+nearest container of all sections with content is kept, without lists of links.
 """
 
 from __future__ import annotations
@@ -171,6 +172,33 @@ def regions(blocks: list[Block]) -> list[int]:
     return found
 
 
+def shared_container(blocks: list[Block], content: set[int]) -> int:
+    """The nearest block around all content regions; around a single one, the block it is a part of."""
+    def path(i: int) -> list[int]:
+        steps = [i]
+        while steps[-1]:
+            steps.append(blocks[steps[-1]].parent)
+        return steps[::-1]
+
+    paths = [path(i) for i in content]
+    shared = [x[0] for x in zip(*paths) if len(set(x)) == 1]
+    top = blocks[shared[-1]]
+    part = top.tag == "section" or top.tag == "div" and blocks[top.parent].tag not in ("", "html", "body")
+    return top.parent if len(content) == 1 and part else shared[-1]
+
+
+def in_container(blocks: list[Block], lines: list[Line], region: list[int], content: set[int]) -> list[Line]:
+    """The lines in the container of all content regions, without regions that are mostly links."""
+    top = shared_container(blocks, content)
+    inside = [i == top for i in range(len(blocks))]
+    for i, b in enumerate(blocks[1:], 1):
+        inside[i] = inside[i] or inside[b.parent]
+    unlinked: dict[int, int] = {}
+    for x in lines:
+        unlinked[region[x.block]] = unlinked.get(region[x.block], 0) + len(x.text) - 2 * x.linked
+    return [x for x in lines if inside[x.block] and (region[x.block] in content or unlinked[region[x.block]] > 0)]
+
+
 def content_threshold(values: np.ndarray) -> float:
     """The value halfway between the means of two clusters (two-means in one dimension)."""
     cut = float(values.mean())
@@ -200,7 +228,10 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     cut = content_threshold(smooth)
     region = regions(parser.blocks)
     content = {region[x.block] for x, value in zip(lines, smooth) if value >= cut}
-    lines = [x for x in lines if region[x.block] in content]
+    if any(parser.blocks[region[x.block]].tag in ("article", "main") for x in lines):
+        lines = [x for x in lines if region[x.block] in content]
+    else:
+        lines = in_container(parser.blocks, lines, region, content)
     return "\n\n".join(x.text for x in lines)
 
 

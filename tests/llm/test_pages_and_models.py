@@ -39,6 +39,15 @@ def test_articles_inside_containers_named_after_side_parts():
         assert html.main_text(f"<body>{page}</body>").removesuffix("\n\nOur site") == found
 
 
+def test_short_sections_of_an_article_stay():
+    long, short = "<p>" + "many words " * 72 + "</p>", "<p>" + "few words " * 6 + "</p>"
+    links = "<div><a href='/1'>One</a> <a href='/2'>Two</a></div>"
+    for tag in ("section", "div"):
+        page = f"<body>{links}<div>{links}<{tag}>{long * 10}</{tag}><{tag}>{short * 3}</{tag}></div></body>"
+        found = html.main_text(page).split("\n\n")
+        assert [len(x) for x in found] == [791] * 10 + [59] * 3
+
+
 def test_languages_use_all_evidence(spark):
     samples = {"en": "the house and the water of the people", "de": "das haus und das wasser der leute sind"}
     texts = spark.createDataFrame([(i, samples[x], x) for i, x in enumerate(["en", "de"] * 20)],
