@@ -63,23 +63,27 @@ def _raw(bias: float, weights: np.ndarray, factors: np.ndarray, at: np.ndarray,
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 30, batch: int = 256,
-          min_texts: int = 5, min_surprise: float = 4.0, rate: float = 0.1, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
+          min_texts: int = 5, rate: float = 0.1, decay: float = 1e-4, weight_penalty: float = 1.0,
+          vector_penalty: float = 0.3, sure_at: float = 4.0, seed: int = 7) -> FactorizationMachine:
     """Fit a machine to texts given as arrays of distinct buckets, by adaptive gradient descent.
 
-    Only terms are used that ``min_texts`` texts have and whose share of toxic texts is
-    ``min_surprise`` standard deviations off the average. Without texts every score is one half.
+    All terms are used that ``min_texts`` texts have. What a term shows alone only sets its penalty: it is
+    full where the share of toxic texts is near the average, and fades from ``sure_at`` standard deviations
+    off it on. Penalties pull weights and whole vectors to zero, so chance finds among many rare terms
+    vanish, while a term that is neutral alone still gets a vector if it matters beside another.
+    Without texts every score is one half.
     """
     flat = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
     seen = np.bincount(flat, minlength=BUCKETS)
     toxic = np.bincount(flat, np.repeat(labels, [len(t) for t in texts]), BUCKETS)
     share = (labels.sum() + 1) / (len(labels) + 2)
     surprise = (toxic - share * seen) / np.sqrt(np.maximum(seen, 1) * share * (1 - share))
-    used = np.flatnonzero((seen >= min_texts) & (np.abs(surprise) >= min_surprise))
+    used = np.flatnonzero(seen >= min_texts)
     place = np.full(BUCKETS, len(used), np.int32)
     place[used] = np.arange(len(used))
     random = np.random.default_rng(seed)
-    w, v = np.zeros(len(used) + 1), random.normal(0, 0.01, (len(used) + 1, factors))
-    v[-1] = 0
+    doubt = np.append(1 / (1 + (np.abs(surprise[used]) / sure_at) ** 16), 1.0)
+    w, v = np.zeros(len(used) + 1), random.normal(0, 0.1, (len(used) + 1, factors)) * (1 - doubt[:, None])
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     w2, v2 = np.full(len(w), 1e-2), np.full(v.shape, 1e-2)
     rows = [np.append(p[p < len(used)], len(used)) for p in (place[t] for t in texts)]
@@ -98,8 +102,13 @@ def train(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs:
             g[-1], gv[-1] = 0, 0
             w2 += g ** 2
             v2 += gv ** 2
-            w -= rate * g / np.sqrt(w2)
-            v -= rate * 0.2 * gv / np.sqrt(v2)
+            step, v_step = rate / np.sqrt(w2), 0.2 * rate / np.sqrt(v2.mean(axis=1))
+            w -= step * g
+            w = np.sign(w) * np.maximum(np.abs(w) - step * weight_penalty * doubt, 0)
+            v -= v_step[:, None] * gv
+            # Gradients of vectors grow with the vectors they meet, so their penalty does too.
+            pull_back = v_step * vector_penalty * doubt * np.sqrt((sums ** 2).sum(axis=1).mean())
+            v *= np.maximum(1 - pull_back / np.maximum(np.sqrt((v ** 2).sum(axis=1)), 1e-12), 0)[:, None]
             bias -= rate * 0.1 * float(error.mean())
     return FactorizationMachine(place, bias, w, v)
 

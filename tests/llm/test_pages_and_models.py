@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from kapflow.llm import html, language, toxicity
 
 # A made-up page with every kind of element that isn't part of its article.
@@ -86,3 +87,19 @@ def test_toxicity_learns_pairs_of_terms(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs.limit(0), model).count() == 0
     untrained = toxicity.train_on(labels.limit(0), docs)
     assert toxicity.score_toxicity(docs.limit(1), untrained).first()["score"] == 0.5
+
+
+def test_toxicity_learns_pairs_with_a_neutral_word():
+    """Made-up words: as many texts with "folk" are toxic as without, but "slur" is toxic only beside it."""
+    draw, known = random.Random(3), {}
+    texts, labels = [], []
+    for _ in range(5000):
+        folk, slur = draw.random() < 0.5, draw.random() < 0.1
+        vile = not folk and draw.random() < 0.1
+        noise = [f"n{draw.randrange(50)}" for _ in range(6)]
+        texts.append(np.array(toxicity.hashed_terms(" ".join(noise + ["slur"] * slur + ["folk"] * folk + ["vile"] * vile), known)))
+        labels.append(float(vile or slur and folk))
+    model = toxicity.train(texts[:4000], np.array(labels[:4000]))
+    held = texts[4000:]
+    scores = model.scores(np.concatenate(held), np.r_[0, np.cumsum([len(x) for x in held])[:-1]])
+    assert np.mean((scores >= 0.7) == np.array(labels[4000:])) >= 0.99
