@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kapflow.llm import (decontaminate, html, language, lines, pieces, quality, shards, simhash, tokens, toxicity)
+from kapflow.llm import (decontaminate, html, language, lines, pieces, quality, secrets, shards, simhash, tokens,
+                         toxicity)
 from kapflow.sources.tables import table_path
 
 
@@ -86,3 +87,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = toxicity.train_on(read(spark, folder, "labels").where(~held_out), docs)
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: counts and places of known forms, and the places of all finds."""
+    found = secrets.find_secrets(read(spark, folder, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] < secrets.KINDS.index("entropy"))
+    counts = [F.size(F.filter("secrets", _is_kind(kind))).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(secrets.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(secrets.written(known), 256).alias("base_sha256"),
+                        secrets.written(F.col("secrets")).alias("spans"))
+
+
+def _is_kind(kind: int):
+    return lambda s: s["kind"] == kind
