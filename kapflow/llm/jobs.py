@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kapflow.llm import (decontaminate, html, language, lines, pieces, quality, secrets, shards, simhash, tokens,
+from kapflow.llm import (align, decontaminate, html, language, lines, pieces, quality, secrets, shards, simhash, tokens,
                          toxicity)
 from kapflow.sources.tables import table_path
 
@@ -101,3 +101,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def _is_kind(kind: int):
     return lambda s: s["kind"] == kind
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer cut every document, and how usual their links are in the corpus."""
+    aligned = align.align_tokens(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.size(F.split("groups", ";"))).cast("long")
+    return align.rate_links(aligned.select(
+        "doc_id", "n_a", "n_b", n_groups.alias("n_groups"), "links",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")))

@@ -23,7 +23,7 @@ CHARS_AT_ONCE = 1 << 21
 KNOWN_AT_MOST = 1 << 19
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte in a tokenizer file."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = iter(range(0x100, 0x200))
@@ -39,7 +39,7 @@ class MergeRules:
         if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"]:
             raise ValueError(f"{path} does not hold a plain byte-level tokenizer")
         self.specials = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
-        symbols = {letter: b for b, letter in enumerate(_byte_letters())}
+        symbols = {letter: b for b, letter in enumerate(byte_letters())}
         pairs = np.zeros(len(spec["model"]["merges"]), dtype=np.int64)
         for rank, (left, right) in enumerate(spec["model"]["merges"]):
             pairs[rank] = symbols[left] << 32 | symbols[right]
