@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,11 @@ from kapflow.llm.joins import BROADCAST_ROWS
 from kapflow.llm.tokens import byte_letters
 from kapflow.session import shared_dir
 
-# Both tokenizers always start a new token at a space behind a word. So a text is encoded in parts that begin
-# there, and what was encoded once is kept.
-PART = re.compile(r"\s*+\S++(?:[^\S ]\s*+\S++)*+(?:\s++\Z)?|\s++")
+# Both tokenizers always start a new token where a word ends and where white space begins. So a text is encoded in
+# parts that begin there, and what was encoded once is kept. Only letters of these ranges end a part.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+PART = re.compile(rf"(?!\Z)\s*+(?:[^\s{LETTERS}]++(?:\r\s*+)?+|[{LETTERS}]++(?=[^\x00-\x7F]))*+[{LETTERS}]*+")
+WHOLE = re.compile("(?s).+")
 SPACE = "▁"  # how the piece model writes a space
 CHARS_AT_ONCE = 1 << 21
 TOKENS_AT_MOST = 1 << 22
@@ -34,8 +38,8 @@ PARTS_A_LANE = 32
 class Vocabulary:
     """The tokens of one tokenizer as bytes, and the parts of texts it has encoded so far."""
 
-    def __init__(self, content: list[bytes], encode):
-        self.content, self.encode = content, encode
+    def __init__(self, content: list[bytes], encode, part: re.Pattern = PART):
+        self.content, self.encode, self.part = content, encode, part
         self.sizes = np.fromiter(map(len, content), np.int64, len(content))
         self.clear()
 
@@ -45,9 +49,10 @@ class Vocabulary:
     def add(self, parts: list[str]) -> np.ndarray:
         """Encode new parts; tells which of them their tokens spell out exactly."""
         found = self.encode(parts)
-        self.ids = np.concatenate([self.ids, *map(np.array, found)]).astype(np.int64)
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.int64)]
         self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])]
-        return np.array([b"".join(map(self.content.__getitem__, ids)) == part.encode() for ids, part in zip(found, parts)])
+        content = self.content.__getitem__
+        return np.array([b"".join(map(content, ids)) == part.encode() for ids, part in zip(found, parts)], bool)
 
     def tokens(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of numbered parts end to end, and where each part's tokens end."""
@@ -58,11 +63,14 @@ class Vocabulary:
 
 def byte_vocabulary(spec: str) -> Vocabulary:
     """A byte-level BPE tokenizer from the content of its file; special tokens count as plain text."""
+    form = json.loads(spec)
+    if form["pre_tokenizer"]["type"] != "ByteLevel" or form["normalizer"]:
+        raise ValueError("not a plain byte-level tokenizer")
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.encode_special_tokens = True
     letters = {letter: code for code, letter in enumerate(byte_letters())}
     content = [b""] * tokenizer.get_vocab_size()
-    for token, i in json.loads(spec)["model"]["vocab"].items():
+    for token, i in form["model"]["vocab"].items():
         content[i] = bytes(letters[c] for c in token)
     return Vocabulary(content, lambda parts: [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
 
@@ -70,12 +78,27 @@ def byte_vocabulary(spec: str) -> Vocabulary:
 def piece_vocabulary(model: bytes) -> Vocabulary:
     """A piece model, which puts a space before each text itself."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
-    if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
-        raise ValueError("the model has pieces that go on behind a space")
-    content = [bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.replace(SPACE, " ").encode()
-               for i, piece in enumerate(pieces)]
-    return Vocabulary(content, lambda parts: processor.encode([part[1:] for part in parts], num_threads=1))
+    content, whole = [], False
+    for i in range(processor.get_piece_size()):
+        piece = processor.id_to_piece(i).replace(SPACE, " ")
+        content.append(bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.encode())
+        plain = not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i))
+        whole |= plain and ("\n" in piece or not PART.fullmatch(piece))
+
+    def encode(parts: list[str]) -> list[list[int]]:
+        if whole:
+            return processor.encode([part[1:] for part in parts], num_threads=1)
+        # No piece holds a line break, so one in front keeps the model's own space away from the part.
+        return [ids[2:] for ids in processor.encode(["\n" + part for part in parts], num_threads=1)]
+
+    return Vocabulary(content, encode, WHOLE if whole else PART)
+
+
+@lru_cache(maxsize=1)
+def aligner(spec: str, model: bytes) -> Aligner:
+    """The aligner of two tokenizer files; a Python worker keeps it, with what it has encoded, for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Aligner(byte_vocabulary(spec), piece_vocabulary(model))
 
 
 def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, a_at: np.ndarray, b_at: np.ndarray,
@@ -118,7 +141,7 @@ class Aligner:
         """Per text: n_a, n_b, groups and the number of different links; then all links as ids of a, of b, and counts."""
         if len(self.a.ids) + len(self.b.ids) > TOKENS_AT_MOST:
             self.clear()
-        split = [PART.findall(" " + x) if x else [] for x in texts]
+        split = [self.b.part.findall(" " + x) if x else [] for x in texts]
         new = list(set().union(*split) - self.known.keys())
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
@@ -151,8 +174,7 @@ class Aligner:
     def write_groups(self, a, b, a_linked, b_linked, stops) -> list[str]:
         """``a1,a2|b1;a3|b2,b3`` for each text; ``stops`` counts the tokens of both sides up to its end."""
         a_sizes, b_sizes = np.diff(a_linked, prepend=-1), np.diff(b_linked, prepend=-1)
-        written = np.empty(len(a) + len(b), dtype=object)
-        ids, mark = np.zeros(len(written), np.int64), np.zeros(len(written), np.int8)
+        ids, mark = np.zeros(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int8)
         a_at = np.arange(len(a)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)
         b_at = np.arange(len(b)) + np.repeat(np.cumsum(a_sizes), b_sizes)
         ids[a_at], ids[b_at] = a, b
@@ -178,21 +200,18 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, text_col: str = "tex
     """
     with open(a_path, encoding="utf-8") as a_file, open(b_path, "rb") as b_file:
         sent = docs.sparkSession.sparkContext.broadcast((a_file.read(), b_file.read()))
-    made: list[Aligner] = []
 
     @F.arrow_udf(ALIGNED)
     def of_batch(texts: pa.Array) -> pa.Array:
-        if not made:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            made.append(Aligner(byte_vocabulary(sent.value[0]), piece_vocabulary(sent.value[1])))
+        align = aligner(*sent.value).align
         done, part, chars = [], [], 0
         for n, text in enumerate(texts, 1):
             part.append(text.as_py() or "")
             chars += len(part[-1])
             if chars > CHARS_AT_ONCE or n == len(texts):
-                done.append(_as_arrow(*made[0].align(part)))
+                done.append(_as_arrow(*align(part)))
                 part, chars = [], 0
-        return pa.concat_arrays(done) if done else _as_arrow(*made[0].align([]))
+        return pa.concat_arrays(done) if done else _as_arrow(*align([]))
 
     aligned = docs.withColumn("_aligned", of_batch(F.col(text_col)))
     return aligned.withColumns({c: F.col(f"_aligned.{c}") for c in ("n_a", "n_b", "groups", "links")}).drop("_aligned")
