@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kapflow.operators.running import join_by_range
+
 S = "statement_id"
+# Up to this many statements (some 10 MB) are sent to every executor.
+BROADCAST_STATEMENTS = 100_000
 
 
 def normalised_catalog(catalog: DataFrame) -> DataFrame:
@@ -20,6 +24,18 @@ def normalised_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.dropDuplicates([S]).withColumn("account_ref", account)
 
 
+def rows_of(rows: DataFrame, statements: DataFrame, limit: int = BROADCAST_STATEMENTS) -> DataFrame:
+    """The ledger rows of the given statements (one row each), with the statements' other columns.
+
+    Either way of joining leaves the rows of one huge statement spread over many tasks: statements are
+    broadcast if there are at most ``limit``, and joined by line range if there are more.
+    """
+    if statements.count() <= limit:
+        return rows.join(F.broadcast(statements), S)
+    last = rows.groupBy(S).agg(F.max("line_no").alias("last_line_no"))
+    return join_by_range(rows, statements.join(last, S), [S])
+
+
 def _order_key():
     return F.struct(F.col("received_at"), F.col(S))
 

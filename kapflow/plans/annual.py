@@ -18,6 +18,32 @@ S = "statement_id"
 FORM = [column for _, column in tax.FORM_LINES]
 
 
+class CurrentContent:
+    """The trades and cash rows of the current statement of every account and year.
+
+    Each statement's content comes from the table that its catalog entry names: the typed ledgers or
+    the delivered lines, which are parsed and written to ``out`` first.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, out: str | None = None):
+        self.tables = load_tables(spark, folder)
+        self.parsed = ingest_all(spark, folder, out)
+        shared_dir(spark)
+        self.statements = catalog.current_statements(self.tables.statement_catalog).checkpoint()
+
+    def rows(self, typed: DataFrame | None, delivered: DataFrame, *columns: str) -> DataFrame:
+        """Rows of the current statements, with the given columns of the catalog."""
+        parts = [catalog.rows_of(rows, self.statements.filter(F.col("source") == source).select(*columns))
+                 for rows, source in ((typed, "ledger"), (delivered, "csv")) if rows is not None]
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def trades(self, *columns: str) -> DataFrame:
+        return self.rows(trade_rows(self.tables.trade_ledger), self.parsed.trades, *columns)
+
+    def cash(self, *columns: str) -> DataFrame:
+        return self.rows(self.tables.cash_ledger, self.parsed.cash, *columns)
+
+
 def annual_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per account and tax year: form lines, tax withheld, and what the figures leave out.
 
@@ -27,25 +53,16 @@ def annual_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     lines with their reasons and the rows without a rate are written under the
     session's shared folder.
     """
-    tables = load_tables(spark, folder)
     out = shared_dir(spark, "kapflow", "annual", fresh=True)
-    parsed = ingest_all(spark, folder, f"{out}/parsed")
-    current = catalog.current_statements(tables.statement_catalog).checkpoint()
-
-    def chosen(rows: DataFrame, source: str) -> DataFrame:
-        return rows.join(current.filter(F.col("source") == source).select(S), S, "left_semi")
-
-    def content(typed: DataFrame, delivered: DataFrame) -> DataFrame:
-        return chosen(typed, "ledger").unionByName(chosen(delivered, "csv"))
-
+    chosen = CurrentContent(spark, folder, f"{out}/parsed")
+    tables, parsed, current = chosen.tables, chosen.parsed, chosen.statements
     book = LedgerBook(
-        content(trade_rows(tables.trade_ledger), parsed.trades), content(tables.cash_ledger, parsed.cash),
-        tables.fx_rates, statements=current, trades_are_clean=True,
-        category_rows=content(tables.trade_ledger.select(S, "line_no", "asset_category"), parsed.trade_categories))
+        chosen.trades(S), chosen.cash(S), tables.fx_rates, statements=current, trades_are_clean=True,
+        category_rows=chosen.rows(tables.trade_ledger.select(S, "line_no", "asset_category"), parsed.trade_categories, S))
     quality.rows_without_rate(book).write.parquet(f"{out}/without_rate")
 
     withheld = book.withholding.groupBy(S).agg(F.sum("amount_eur").alias("withholding_eur"))
-    rejected = chosen(parsed.rejects, "csv").groupBy(S).agg(F.count("*").alias("rejected_rows"))
+    rejected = chosen.rows(None, parsed.rejects, S).groupBy(S).agg(F.count("*").alias("rejected_rows"))
     unconverted = spark.read.parquet(f"{out}/without_rate").groupBy(S).agg(F.count("*").alias("unconverted_rows"))
     report = current.select("account_ref", "tax_year", S, "source")
     for part in (tax.form_lines(book), withheld, rejected, unconverted):
@@ -59,8 +76,8 @@ def annual_tax_report(spark: SparkSession, folder: str) -> DataFrame:
 def fifo_stock_gains(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's stock sales matched with its purchases across tax years, for gains by the first-in-first-out rule."""
     tables = load_tables(spark, folder)
-    current = catalog.current_statements(tables.statement_catalog).filter(F.col("source") == "ledger")
+    current = catalog.current_statements(tables.statement_catalog).filter(F.col("source") == "ledger").select(S, "account_ref")
     stocks = trade_rows(tables.trade_ledger.filter(
         F.col("asset_category").contains("Stock") & F.col("symbol").isNotNull()
         & F.col("trade_ts").isNotNull() & F.col("quantity").isNotNull()))
-    return match_lots(stocks.join(current.select(S, "account_ref"), S), RateBook(tables.fx_rates))
+    return match_lots(catalog.rows_of(stocks, current), RateBook(tables.fx_rates))

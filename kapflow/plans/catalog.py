@@ -47,7 +47,7 @@ def _chosen_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def _book(spark: SparkSession, folder: str, statements: DataFrame) -> LedgerBook:
     """All reports of the given statements only; the rows of others are left out first."""
-    trades, cash_rows = (read_table(spark, folder, name).join(statements.select(S), S, "left_semi")
+    trades, cash_rows = (catalog.rows_of(read_table(spark, folder, name), statements.select(S).distinct())
                          for name in ("trade_ledger", "cash_ledger"))
     return LedgerBook(trades, cash_rows, read_table(spark, folder, "fx_rates"), statements=statements)
 
