@@ -1,87 +1,21 @@
-"""Keyed tables that take upserts: insert new keys, replace existing ones.
-
-Plain Parquet has no MERGE, so a keyed table is a set of parts (a hash of the
-keys picks a row's part), each part's files named by a commit log
-(``kapflow.operators.commits``). A merge reads only the live files of the parts
-its incoming rows fall into, lets incoming rows win per key, writes those parts
-to a new folder and only then commits them. A merge that dies half way leaves
-an uncommitted folder that readers never see, untouched parts are never
-rewritten, and merging the same rows again yields the same content. On a cluster with a table format that has MERGE
-(Delta Lake, Iceberg) the same ``upsert`` call maps onto it directly.
-"""
+"""Merging deliveries into tables with one row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kapflow.operators import commits
-
-# A new keyed table is split into this many parts by a hash of its keys, unless its
-# creator says otherwise; a merge rewrites only the parts its incoming rows fall into.
-PARTS = 32
-
-
-def _part(keys: Sequence[str], parts: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(parts)).cast("int")
-
-
-def _live_parts(spark: SparkSession, path: str) -> DataFrame:
-    return commits.committed_locations(spark, path).filter(F.col("slot").startswith("part-"))
 
+def merged(table: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` with the rows of ``updates``: new keys are added, known ones get the new row.
 
-def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The live keyed table at ``path`` (its latest committed part files), or None before the first merge."""
-    locations = [r["location"] for r in _live_parts(spark, path).collect()]
-    if not locations:
-        return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*locations)
-
-
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-           prefer: Sequence[str] = (), part_keys: Sequence[str] | None = None,
-           parts: int | None = None) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``path`` and return the new table.
-
-    Among several incoming rows for one key, the one with the largest
-    ``prefer`` columns wins (any one when they are identical copies).
-    ``part_keys`` (a subset of ``keys``, by default all of them) choose the
-    part of each row, so updates that share them touch few parts. ``parts`` is
-    fixed by the first merge and kept in the commit log; a later merge may
-    leave it out but not change it.
+    Rows of ``updates`` that share a key are taken to be copies. So the order and the number of deliveries
+    don't matter, and merging the same rows again changes nothing. Without a ``table``, a new one begins.
+    Write the result to a folder of its own and pass that on as the next merge's table.
     """
-    keys = list(keys)
-    part_keys = list(part_keys or keys)
-    cols = updates.columns
-    live = {r["slot"]: (r["version"], r["location"]) for r in commits.committed_locations(spark, path).collect()}
-    stored = live["parts"][0] if "parts" in live else None
-    if stored and parts and parts != stored:
-        raise ValueError(f"{path} has {stored} parts, not {parts}")
-    parts = stored or parts or PARTS
-    tagged = updates.withColumn("part", _part(part_keys, parts))
-    touched = sorted(r["part"] for r in tagged.select("part").distinct().collect())
-    old_locations = [live[f"part-{p}"][1] for p in touched if f"part-{p}" in live]
-    version = live["version"][0] + 1 if "version" in live else 0
-
-    rank_cols = [F.col(c).alias(f"_p_{c}") for c in prefer]
-    incoming = tagged.select(*cols, "part", F.lit(1).alias("_side"), *rank_cols)
-    if old_locations:
-        old = spark.read.schema(updates.schema).parquet(*old_locations)
-        incoming = old.select(*cols, _part(part_keys, parts).alias("part"), F.lit(0).alias("_side"),
-                              *rank_cols).unionByName(incoming)
-    order = F.struct(F.col("_side"), *[F.col(f"_p_{c}") for c in prefer])
-    payload = [c for c in cols if c not in keys]
-    merged = incoming.groupBy(*keys, "part").agg(F.max_by(F.struct(*payload), order).alias("_row"))
-    merged = merged.select(*keys, "part", *[F.col(f"_row.{c}").alias(c) for c in payload])
-    merged = merged.select(*cols, "part")
-
-    location = commits.new_location(path, "merge")
-    # Rebalancing on the part lets adaptive execution size the files of each
-    # part and split a part that holds a hot statement.
-    merged.hint("rebalance", "part").write.partitionBy("part").parquet(location)
-    commits.commit(spark, path, [(f"part-{p}", version, f"{location}/part={p}") for p in touched]
-                   + [("version", version, location), ("parts", parts, "")])
-    return read_keyed(spark, path, updates.schema)
+    once = updates.dropDuplicates(list(keys))
+    if table is None:
+        return once
+    return table.join(once, list(keys), "left_anti").select(once.columns).unionByName(once)

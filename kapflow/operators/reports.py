@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kapflow.operators import commits
-
 S = "statement_id"
+_written: set[str] = set()  # datasets that this session made
 
 
 def with_total_row(summary: DataFrame, group: Sequence[str], labels: Sequence[str],
@@ -48,29 +47,14 @@ def ordered_report(summary: DataFrame, keys: Sequence[str], values: Sequence[str
     return full.withColumn("position", F.row_number().over(w).cast("int")).drop("_is_total")
 
 
-def export_reports(reports: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> list[tuple[str, str]]:
-    """Write each report as a dataset under ``out_dir`` and commit them together.
+def export_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write each report as a Parquet dataset ``<out_dir>/<name>`` and return the paths.
 
-    A rerun writes new datasets and commits them, so ``read_report`` returns
-    the latest run; nothing written earlier is removed. Each report is written
-    by the executors, with ``statement_id`` as a column (not a folder level:
-    one statement can be large and there are many). Returns (name, location).
+    The executors write the files, with ``statement_id`` as a column (not a folder level: one statement can be large
+    and there are many). A dataset that this session wrote before is replaced; any other is left alone and raises an error.
     """
-    written, entries = [], []
-    for name, df in reports.items():
-        spark = df.sparkSession
-        location = commits.new_location(out_dir, name)
-        df.write.format(fmt).save(location)
-        written.append((name, location))
-        entries.append((name, commits.next_version(spark, out_dir, name), location))
-    if entries:
-        commits.commit(next(iter(reports.values())).sparkSession, out_dir, entries)
-    return written
-
-
-def read_report(spark, out_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """The latest committed dataset of report ``name`` under ``out_dir``."""
-    current = commits.latest(spark, out_dir, name)
-    if current is None:
-        raise FileNotFoundError(f"no committed report {name} under {out_dir}")
-    return spark.read.format(fmt).load(current[1])
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in reports}
+    for name, path in paths.items():
+        reports[name].write.mode("overwrite" if path in _written else "error").parquet(path)
+        _written.add(path)
+    return paths

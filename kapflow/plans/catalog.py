@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import sum0
-from kapflow.operators import catalog, merge, tax
+from kapflow.operators import catalog, tax
 from kapflow.operators.book import LedgerBook
+from kapflow.operators.merge import merged
 from kapflow.plans.ledger import LEDGER_CTES
 from kapflow.session import shared_dir
 from kapflow.sources.tables import load_tables, read_table
@@ -15,16 +16,15 @@ from kapflow.sources.tables import load_tables, read_table
 S = "statement_id"
 
 
-def update_current_statements(spark: SparkSession, catalog_rows: DataFrame, path: str) -> DataFrame:
-    """Register catalog rows and refresh the current-statement table under ``path``.
+def update_current_statements(spark: SparkSession, catalog_rows: DataFrame, out: str, registered: DataFrame | None = None) -> DataFrame:
+    """Merge catalog rows into the table of ``registered`` statements and derive the current ones.
 
-    Registrations are a table keyed by statement id; the current table, keyed
-    by (account, tax year), is rebuilt from all registrations, so merging the
-    same rows again changes nothing and late restatements replace earlier ones.
+    Both tables are written, to ``<out>/registered`` and ``<out>/current``. The current table is always made from all
+    registrations, so merging the same rows again changes nothing and late restatements replace earlier ones.
     """
-    registered = merge.upsert(spark, f"{path}/registered", catalog_rows, [S])
-    current = catalog.current_statements(registered)
-    return merge.upsert(spark, f"{path}/current", current, ["account_ref", "tax_year"])
+    merged(registered, catalog_rows, [S]).write.parquet(f"{out}/registered")
+    catalog.current_statements(spark.read.parquet(f"{out}/registered")).write.parquet(f"{out}/current")
+    return spark.read.parquet(f"{out}/current")
 
 
 def catalog_current_statements(spark: SparkSession, folder: str) -> DataFrame:

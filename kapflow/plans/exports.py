@@ -2,54 +2,45 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kapflow.operators import merge
-from kapflow.operators.reports import export_reports, read_report
+from kapflow.operators.merge import merged
+from kapflow.operators.reports import export_reports
 from kapflow.plans.ledger import ledger_book
 from kapflow.session import shared_dir
-from kapflow.sources.tables import read_table
-
-REPORTS = ("withholding", "dividends", "pl", "pl_detail")
+from kapflow.sources.tables import SCHEMAS, read_table
 
 
 def write_reports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write the withholding, dividend, P/L and detailed P/L reports of all
-    statements to ``out_dir`` (a rerun replaces what ``read_report`` returns);
-    one row per report with the number of rows written, counted from the
-    written data."""
+    """Write the withholding, dividend, P/L and detailed P/L reports of all statements to ``out_dir``.
+
+    Returns one row per report with the number of rows, counted from the written data.
+    """
     b = ledger_book(spark, folder)
-    reports = {"withholding": b.withholding, "dividends": b.dividends, "pl": b.pl, "pl_detail": b.pl_detail}
-    written = export_reports(reports, out_dir)
-    counts = None
-    for name, _ in written:
-        part = read_report(spark, out_dir, name).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    paths = export_reports({"withholding": b.withholding, "dividends": b.dividends, "pl": b.pl, "pl_detail": b.pl_detail}, out_dir)
+    counts = [spark.read.parquet(path).agg(F.lit(name).alias("report"), F.count("*").alias("rows")) for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Report datasets written under the shared folder; returns rows per report."""
-    return write_reports(spark, folder, shared_dir(spark, "kapflow", "reports", fresh=True))
+    """The reports as datasets under the shared folder; returns rows per report. A rerun in one session replaces them."""
+    return write_reports(spark, folder, shared_dir(spark, "kapflow", "reports", spark.sparkContext.applicationId))
 
 
-def merge_ledger(spark: SparkSession, folder: str, name: str, path: str) -> DataFrame:
-    """Upsert one ledger into the keyed table at ``path``; a statement's rows share one part,
-    so re-delivering a statement rewrites only that part."""
-    return merge.upsert(spark, path, read_table(spark, folder, name), ["statement_id", "line_no"],
-                        part_keys=["statement_id"])
+def merge_ledger(spark: SparkSession, folder: str, name: str, out: str, table: DataFrame | None = None) -> DataFrame:
+    """Merge a delivered ledger into ``table``, one row per statement and line; the new table is written to ``out``."""
+    merged(table, read_table(spark, folder, name), ["statement_id", "line_no"]).write.parquet(out)
+    return spark.read.schema(SCHEMAS[name]).parquet(out)
 
 
 def trade_ledger_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Trade ledger rows upserted into a table keyed by statement and line."""
-    path = shared_dir(spark, "kapflow", "trade_ledger_table", fresh=True)
-    return merge_ledger(spark, folder, "trade_ledger", path)
+    """Trade ledger rows merged into a table keyed by statement and line."""
+    return merge_ledger(spark, folder, "trade_ledger", shared_dir(spark, "kapflow", "trade_ledger_table", fresh=True))
 
 
 def cash_ledger_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Cash ledger rows upserted into a table keyed by statement and line."""
-    path = shared_dir(spark, "kapflow", "cash_ledger_table", fresh=True)
-    return merge_ledger(spark, folder, "cash_ledger", path)
-
+    """Cash ledger rows merged into a table keyed by statement and line."""
+    return merge_ledger(spark, folder, "cash_ledger", shared_dir(spark, "kapflow", "cash_ledger_table", fresh=True))

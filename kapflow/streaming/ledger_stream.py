@@ -3,8 +3,8 @@
 Rows may arrive more than once and in any order; a statement's SubTotal rows
 may come before or after its trades. The stream drops repeats by
 (statement_id, line_no) with checkpointed state, then writes, per micro-batch,
-partial sums per statement, category, currency and trade date to a new folder committed
-under the batch id (a replayed batch commits a newer copy that replaces it). Every category is kept, even without P/L, because the
+partial sums per statement, category, currency and trade date with the batch's number. A batch replayed after a failure
+adds the same sums again, and the report takes each once. Every category is kept, even without P/L, because the
 categories of all rows decide how asset labels split. The report adds up the
 partials, converts them and applies the split only when it is read, so a late
 rate or SubTotal row still counts for earlier trades.
@@ -12,13 +12,10 @@ rate or SubTotal row still counts for earlier trades.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kapflow.functions.codes import gain_part, loss_part
-from kapflow.operators import commits
 from kapflow.operators.fx import RateBook, to_eur
 from kapflow.operators.trades import pl_by_asset, pl_by_currency_asset
 from kapflow.session import shared_dir
@@ -26,7 +23,7 @@ from kapflow.sources.tables import SCHEMAS, read_table, stream_source
 
 S = "statement_id"
 PARTIAL_SCHEMA = ("statement_id bigint, asset_category string, currency string, trade_date date, "
-                  "profit double, loss double, n bigint")
+                  "profit double, loss double, n bigint, batch bigint")
 
 
 def partial_sums(rows: DataFrame) -> DataFrame:
@@ -44,10 +41,11 @@ def start_realized_pl(spark: SparkSession, source_dir: str, table_dir: str, chec
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(source_dir).dropDuplicates([S, "line_no"])
 
+    # The table can be read before anything has arrived.
+    spark.createDataFrame([], PARTIAL_SCHEMA).write.mode("append").parquet(table_dir)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        location = commits.new_location(table_dir, f"batch-{batch_id}")
-        partial_sums(batch).write.parquet(location)
-        commits.commit(spark, table_dir, [(str(batch_id), time.time_ns(), location)])
+        partial_sums(batch).withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -56,11 +54,7 @@ def start_realized_pl(spark: SparkSession, source_dir: str, table_dir: str, chec
 
 def realized_pl_report(spark: SparkSession, table_dir: str, fx_rates: DataFrame) -> DataFrame:
     """pl_by_asset over every row that has arrived so far, at the given rates."""
-    locations = [r["location"] for r in commits.committed_locations(spark, table_dir).collect()]
-    if not locations:
-        parts = spark.createDataFrame([], PARTIAL_SCHEMA)
-    else:
-        parts = spark.read.schema(PARTIAL_SCHEMA).parquet(*locations)
+    parts = spark.read.schema(PARTIAL_SCHEMA).parquet(table_dir).dropDuplicates(["batch", S, "asset_category", "currency", "trade_date"])
     rated = RateBook(fx_rates).convert(parts.filter(F.col("n") > 0), "currency", "trade_date")
     profit, loss, rate = F.col("profit"), F.col("loss"), F.col("rate")
     converted = rated.withColumns({

@@ -2,20 +2,14 @@
 
 Statement lines arrive as Parquet files in which every statement is complete
 (all its lines land together). Each micro-batch is parsed exactly like the
-batch ingestion (``kapflow.operators.ingest``), written to a new folder of the
-typed table (``kind`` is a column here, so the many batch folders read as one
-table) and committed under its batch id. A batch
-replayed after a failure commits a newer copy of the same rows, which then
-replaces the earlier one for readers.
+batch ingestion (``kapflow.operators.ingest``) and added to the typed table. A batch
+replayed after a failure adds the same rows again; readers take each line once.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
-from kapflow.operators import commits
 from kapflow.operators.ingest import PARSED_SCHEMA, ParsedStatements, parse_statements
 from kapflow.session import shared_dir
 from kapflow.sources.tables import SCHEMAS, stream_source
@@ -35,10 +29,11 @@ def start_statement_ingest(spark: SparkSession, source_dir: str, table_dir: str,
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(source_dir)
 
+    # The table can be read before anything has arrived.
+    spark.createDataFrame([], PARSED_SCHEMA).write.mode("append").parquet(table_dir)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        location = commits.new_location(table_dir, f"batch-{batch_id}")
-        parse_statements(batch).write.parquet(location)
-        commits.commit(spark, table_dir, [(str(batch_id), time.time_ns(), location)])
+        parse_statements(batch).write.mode("append").parquet(table_dir)
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -46,11 +41,8 @@ def start_statement_ingest(spark: SparkSession, source_dir: str, table_dir: str,
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> ParsedStatements:
-    """The typed table: the latest committed output of every micro-batch."""
-    locations = [r["location"] for r in commits.committed_locations(spark, table_dir).collect()]
-    if not locations:
-        return ParsedStatements(spark.createDataFrame([], PARSED_SCHEMA))
-    return ParsedStatements(spark.read.schema(PARSED_SCHEMA).parquet(*locations))
+    """The typed table as far as it has arrived."""
+    return ParsedStatements(spark.read.schema(PARSED_SCHEMA).parquet(table_dir).dropDuplicates(["statement_id", "line_no"]))
 
 
 def ingest_statement_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Streams over tables of several files, and keyed tables that refuse unsafe merges."""
+"""Streams over tables of several files, and the plan for large statements."""
 
 import os
 
 import pytest
-from kapflow.operators import commits, merge
 from kapflow.operators.book import LedgerBook
 from kapflow.plans import ledger, statements
 from kapflow.sources.tables import read_table, stream_source
@@ -36,24 +35,6 @@ def test_a_missing_table_is_an_error(spark, scratch):
         stream_source(spark, scratch, "trade_ledger")
 
 
-def test_keyed_tables_keep_their_number_of_parts(spark, scratch):
-    rows = spark.createDataFrame([(i, "a") for i in range(50)], "k long, v string")
-    merge.upsert(spark, scratch, rows, ["k"], parts=4)
-    with pytest.raises(ValueError):
-        merge.upsert(spark, scratch, rows, ["k"], parts=8)
-    assert merge.upsert(spark, scratch, rows, ["k"]).count() == 50
-
-
-def test_an_unreadable_commit_log_stops_a_merge(spark, scratch):
-    """The log is replaced by a made-up file that isn't Parquet."""
-    os.makedirs(f"{scratch}/_commits")
-    with open(f"{scratch}/_commits/part-0.parquet", "w") as file:
-        file.write("not a log")
-    assert commits.log(spark, f"{scratch}/other") is None
-    with pytest.raises(Exception):
-        merge.upsert(spark, scratch, spark.createDataFrame([(1, "a")], "k long, v string"), ["k"])
-
-
 def test_a_large_statement_is_summed_before_its_label_is_joined(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     book = LedgerBook(*[read_table(spark, folder, n) for n in ("trade_ledger", "cash_ledger", "fx_rates")])

@@ -3,57 +3,61 @@
 import datetime
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from kapflow.operators import ingest, merge
+from kapflow.operators import ingest
 from kapflow.operators.book import LedgerBook
-from kapflow.plans import exports
+from kapflow.operators.merge import merged
+from kapflow.operators.reports import export_reports
+from kapflow.plans import exports, ledger
 from kapflow.sources.tables import SCHEMAS, read_table
 from kapflow.streaming import ledger_stream, statement_stream
 
 
-def test_upsert_is_idempotent_and_order_free(spark, data_dir, scratch):
-    ledger = read_table(spark, f"{data_dir}/sf0.001", "cash_ledger")
+KEYS = ["statement_id", "line_no"]
+
+
+def test_merge_is_idempotent_and_order_free(spark, data_dir):
+    ledger = read_table(spark, f"{data_dir}/odd", "cash_ledger")
     a, b = ledger.randomSplit([0.5, 0.5], seed=3)
-    merge.upsert(spark, f"{scratch}/t1", b, ["statement_id", "line_no"])
-    merge.upsert(spark, f"{scratch}/t1", a, ["statement_id", "line_no"])
-    once = merge.upsert(spark, f"{scratch}/t1", ledger, ["statement_id", "line_no"])
-    fresh = merge.upsert(spark, f"{scratch}/t2", ledger.union(ledger), ["statement_id", "line_no"])
-    assert once.count() == ledger.dropDuplicates(["statement_id", "line_no"]).count()
-    assert sorted(once.collect()) == sorted(fresh.collect())
-    assert sorted(once.collect()) == sorted(ledger.distinct().collect())
+    once = merged(merged(merged(None, b, KEYS), a, KEYS), ledger, KEYS)
+    assert sorted(map(str, once.collect())) == sorted(map(str, ledger.distinct().collect()))
 
 
-def test_upsert_replaces_existing_keys(spark, scratch):
+def test_merge_replaces_existing_keys(spark):
     first = spark.createDataFrame([(1, 1, "a"), (1, 2, "b")], "statement_id bigint, line_no bigint, v string")
     second = spark.createDataFrame([(1, 2, "c"), (2, 1, "d")], "statement_id bigint, line_no bigint, v string")
-    merge.upsert(spark, scratch, first, ["statement_id", "line_no"])
-    out = merge.upsert(spark, scratch, second, ["statement_id", "line_no"])
+    out = merged(merged(None, first, KEYS), second, KEYS)
     assert sorted(tuple(r) for r in out.collect()) == [(1, 1, "a"), (1, 2, "c"), (2, 1, "d")]
 
 
-def test_redelivered_statement_rewrites_one_part(spark, data_dir, scratch):
-    from kapflow.operators import commits
-    ledger = read_table(spark, f"{data_dir}/sf0.001", "trade_ledger")
-    keys = ["statement_id", "line_no"]
-    merge.upsert(spark, scratch, ledger, keys, part_keys=["statement_id"])
-    first = {r["slot"]: r["location"] for r in commits.committed_locations(spark, scratch).collect()}
-    sid = ledger.first()["statement_id"]
-    out = merge.upsert(spark, scratch, ledger.filter(F.col("statement_id") == sid), keys, part_keys=["statement_id"])
-    second = {r["slot"]: r["location"] for r in commits.committed_locations(spark, scratch).collect()}
-    changed = {k for k in second if k.startswith("part-") and second[k] != first.get(k)}
-    assert len(changed) == 1
-    assert sorted(out.collect()) == sorted(ledger.dropDuplicates(keys).collect())
+def test_a_delivery_merged_twice_changes_nothing(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    once = exports.merge_ledger(spark, folder, "trade_ledger", f"{scratch}/1")
+    again = exports.merge_ledger(spark, folder, "trade_ledger", f"{scratch}/2", once)
+    assert sorted(map(str, again.collect())) == sorted(map(str, once.collect())) and once.count()
+
 
+def test_report_folders_hold_the_reports(spark, data_dir, scratch):
+    jobs = {"withholding": ledger.withholding_summary, "dividends": ledger.dividends_summary,
+            "pl": ledger.pl_by_asset, "pl_detail": ledger.pl_by_currency_asset}
+    for folder in (f"{data_dir}/odd", f"{data_dir}/sf0.001"):  # the second run replaces the first
+        counts = {r["report"]: r["rows"] for r in exports.write_reports(spark, folder, scratch).collect()}
+        assert counts.keys() == jobs.keys()
+        for name, job in jobs.items():
+            got, want = spark.read.parquet(f"{scratch}/{name}"), job(spark, folder)
+            assert got.columns == want.columns and got.count() == counts[name]
+            rounded = [[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes] for df in (got, want)]
+            assert sorted(map(str, got.select(rounded[0]).collect())) == sorted(map(str, want.select(rounded[1]).collect()))
 
-def test_report_export_reads_back(spark, data_dir, scratch):
-    folder = f"{data_dir}/sf0.001"
-    counts = {r["report"]: r["rows"] for r in exports.write_reports(spark, folder, scratch).collect()}
-    assert set(counts) == {"withholding", "dividends", "pl", "pl_detail"}
-    again = {r["report"]: r["rows"] for r in exports.write_reports(spark, folder, scratch).collect()}
-    assert again == counts
-    from kapflow.operators.reports import read_report
-    assert read_report(spark, scratch, "pl").count() == counts["pl"]
+
+def test_reports_leave_other_data_alone(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/pl")
+    with pytest.raises(AnalysisException):
+        export_reports({"pl": spark.range(1)}, scratch)
+    assert spark.read.parquet(f"{scratch}/pl").count() == 3
 
 
 def _split_by_statement(spark, df, folder, parts):
@@ -98,19 +102,19 @@ def _land(df, scratch, tag):
 
 def test_realized_pl_stream_counts_repeats_once(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
-    ledger = read_table(spark, folder, "trade_ledger")
+    trades = read_table(spark, folder, "trade_ledger")
     rates = read_table(spark, folder, "fx_rates")
     table, checkpoint = f"{scratch}/partials", f"{scratch}/checkpoint"
-    data = ledger.filter(F.col("row_kind") == "Data")
+    data = trades.filter(F.col("row_kind") == "Data")
     landing = _land(data, scratch, "a")
     _land(data.sample(0.3, seed=1), scratch, "b")
     ledger_stream.start_realized_pl(spark, landing, table, checkpoint, files_per_batch=1).awaitTermination()
     # Summary rows land after a stop; the restart resumes from the checkpoint.
-    _land(ledger.filter(F.col("row_kind") != "Data"), scratch, "c")
+    _land(trades.filter(F.col("row_kind") != "Data"), scratch, "c")
     _land(data.sample(0.2, seed=2), scratch, "d")
     ledger_stream.start_realized_pl(spark, landing, table, checkpoint).awaitTermination()
     got = sorted(ledger_stream.realized_pl_report(spark, table, rates).collect())
-    want = sorted(LedgerBook(ledger, read_table(spark, folder, "cash_ledger"), rates).pl.collect())
+    want = sorted(LedgerBook(trades, read_table(spark, folder, "cash_ledger"), rates).pl.collect())
     assert [(r[0], r[1]) for r in got] == [(r[0], r[1]) for r in want]
     for g, w in zip(got, want):
         for a, b in zip(g[2:], w[2:]):
@@ -154,11 +158,10 @@ def test_a_rate_that_arrives_after_its_trade_counts(spark, scratch):
 def test_current_statements_rerun_changes_nothing(spark, data_dir, scratch):
     from kapflow.plans.catalog import update_current_statements
     cat = read_table(spark, f"{data_dir}/odd", "statement_catalog")
-    first = sorted(update_current_statements(spark, cat, scratch).collect())
-    again = sorted(update_current_statements(spark, cat, scratch).collect())
-    assert first == again
+    first = sorted(update_current_statements(spark, cat, f"{scratch}/1").collect())
+    registered = spark.read.parquet(f"{scratch}/1/registered")
+    assert sorted(update_current_statements(spark, cat, f"{scratch}/2", registered).collect()) == first
     older = cat.filter(F.col("received_at") < F.lit(datetime.datetime(2020, 1, 1)))
-    fresh = f"{scratch}/fresh"
-    update_current_statements(spark, older, fresh)
-    later = sorted(update_current_statements(spark, cat, fresh).collect())
-    assert later == first
+    update_current_statements(spark, older, f"{scratch}/3")
+    later = update_current_statements(spark, cat, f"{scratch}/4", spark.read.parquet(f"{scratch}/3/registered"))
+    assert sorted(later.collect()) == first
