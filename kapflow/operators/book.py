@@ -78,7 +78,8 @@ class LedgerBook:
 
     @cached_property
     def pl_detail(self) -> DataFrame:
-        return trades.pl_by_currency_asset(trades.convert_trades(self.realized, self.rates), self.category_rows)
+        rows = self.trade_ledger if self._clean else trades.trade_rows(self.trade_ledger, trades.PL_COLUMNS)
+        return trades.pl_by_currency_asset(trades.convert_trades(trades.realized_rows(rows), self.rates), self.category_rows)
 
     @cached_property
     def pl(self) -> DataFrame:
@@ -100,6 +101,11 @@ class LedgerBook:
     def trips(self) -> DataFrame:
         return trips.round_trips(self.trip_rows)
 
+    @cached_property
+    def option_trips(self) -> DataFrame:
+        """Trips of options alone, for reports that need no others."""
+        return trips.round_trips(trips.round_trip_id(self.flows.filter(F.col("asset_class") == "options")))
+
     @cached_property
     def trip_totals(self) -> DataFrame:
         return trips.round_trip_totals(self.trips)

@@ -29,7 +29,7 @@ def bookings(cash_ledger: DataFrame, *sections: str) -> DataFrame:
     keep = F.coalesce(~F.col("currency").contains("Total"), F.lit(True))
     if sections:
         keep = F.col("section").isin(*sections) & keep
-    return cash_ledger.filter(keep).dropDuplicates([S, "line_no"]).select(*CASH_COLUMNS)
+    return cash_ledger.filter(keep).select(*CASH_COLUMNS).distinct()
 
 
 def with_security(rows: DataFrame) -> DataFrame:

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from kapflow.functions.csvtext import clean_line, comma_pieces, csv_fields, leading_field_in
 from kapflow.operators.running import join_by_range
+from kapflow.session import shared_dir
 
 S = "statement_id"
+# The positions of a header's columns take some 100 bytes, so this many stay under 50 MB.
+BROADCAST_HEADERS = 500_000
 TRADES = "Trades"
 
 
@@ -84,28 +87,34 @@ def first_headers(statement_lines: DataFrame, sections: Sequence[str]) -> DataFr
 
 
 def bound_records(statement_lines: DataFrame, sections: Sequence[str], keep_unbound: bool = False) -> DataFrame:
-    """Records after their section's first header, carrying that header.
+    """Records after their section's first header, with the positions (``at``) of the columns that it names.
 
-    The header is joined by statement, section and line range, so a statement
-    with a large share of all lines is spread over many tasks. With
+    The headers are found first. Up to ``BROADCAST_HEADERS`` of them are sent to every executor. More are joined by statement,
+    section and line range. Either way, a statement with a large share of all lines is spread over many tasks. With
     ``keep_unbound``, records before the first header (or in a section without
-    one) stay too, with a null header, so every record is accounted for.
+    one) stay too, without positions, so every record is accounted for.
     """
     r = section_lines(statement_lines, sections)
-    last = statement_lines.groupBy(S).agg(F.max("line_no").alias("last_line_no"))
-    heads = first_headers(statement_lines, sections).join(last, S)
+    shared_dir(statement_lines.sparkSession)
+    names = {name: (F.array_position("header", F.lit(name)) - 1).cast("int") for _, name in (*TRADE_FIELDS, *CASH_FIELDS)}
+    heads = (first_headers(statement_lines, sections)
+             .select(S, "section", "header_line_no", F.struct(*[at.alias(name) for name, at in names.items()]).alias("at")).checkpoint())
+    how = "left" if keep_unbound else "inner"
+    if heads.count() <= BROADCAST_HEADERS:
+        joined = r.join(F.broadcast(heads), [S, "section"], how)
+    else:
+        last = statement_lines.groupBy(S).agg(F.max("line_no").alias("last_line_no"))
+        joined = join_by_range(r, heads.join(last, S), [S, "section"], how)
     if not keep_unbound:
-        return join_by_range(r, heads, [S, "section"]).filter(F.col("line_no") > F.col("header_line_no"))
-    joined = join_by_range(r, heads, [S, "section"], "left")
+        return joined.filter(F.col("line_no") > F.col("header_line_no"))
     later = F.col("line_no") > F.col("header_line_no")
     return (joined.filter(F.col("header_line_no").isNull() | (F.col("line_no") != F.col("header_line_no")))
-            .withColumn("header", F.when(later, F.col("header"))))
+            .withColumn("at", F.when(later, F.col("at"))))
 
 
 def field(name: str) -> Column:
-    """Text of the named column, by the position of ``name`` in the record's header."""
-    pos = F.array_position(F.col("header"), F.lit(name)).cast("int") - 1
-    return F.get(F.col("fields"), pos)
+    """Text of the named column of a bound record."""
+    return F.get(F.col("fields"), F.col("at")[name])
 
 
 # Names of the Trades columns read from the first header.

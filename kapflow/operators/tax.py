@@ -88,7 +88,7 @@ def _option_trips(book: LedgerBook, first_trips: int | None = None) -> DataFrame
         domestic = F.coalesce(F.col("symbol").rlike(book.domestic_pattern), F.lit(False))
     else:
         domestic = F.col("trip_id") < first_trips
-    sums = (book.trips.filter(F.col("asset_class") == "options").groupBy(S).agg(
+    sums = (book.option_trips.groupBy(S).agg(
         sum0(F.when(pnl > 0, pnl)).alias("option_trip_gains"),
         sum0(F.when(pnl < 0, pnl)).alias("option_trip_losses"),
         sum0(F.when(domestic, pnl)).alias("dom_trips")))

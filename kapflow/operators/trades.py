@@ -8,6 +8,8 @@ P/L rows stay, so opening trades remain.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,15 @@ from kapflow.operators.running import join_by_range
 S = "statement_id"
 TRADE_COLUMNS = ["statement_id", "line_no", "asset_category", "currency", "symbol", "trade_ts",
                  "quantity", "trade_price", "comm_fee", "basis", "realized_pl", "code"]
+PL_COLUMNS = ["statement_id", "line_no", "asset_category", "currency", "trade_ts", "realized_pl"]
+
 
+def trade_rows(trade_ledger: DataFrame, columns: Sequence[str] = TRADE_COLUMNS) -> DataFrame:
+    """Data rows, each (statement_id, line_no) once, which must be among ``columns``.
 
-def trade_rows(trade_ledger: DataFrame) -> DataFrame:
-    """Data rows, each (statement_id, line_no) once. Repeats are identical copies."""
-    return (trade_ledger.filter(F.col("row_kind") == "Data")
-            .dropDuplicates([S, "line_no"])
-            .select(*TRADE_COLUMNS))
+    Repeats are identical copies, so whole rows are compared. That needs no sort, and later filters still reach the scan.
+    """
+    return trade_ledger.filter(F.col("row_kind") == "Data").select(*columns).distinct()
 
 
 def realized_rows(trades: DataFrame) -> DataFrame:
