@@ -82,7 +82,7 @@ class LineParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.in_link = any(k == "href" for k, _ in attrs)
-        if tag in INLINE and not any(k in ("class", "id", "role") for k, _ in attrs):
+        if tag in INLINE:  # part of a sentence, whatever its class says
             self.tags += 1
             if tag == "br":
                 self.parts.append(" ")
@@ -97,11 +97,6 @@ class LineParser(HTMLParser):
             side = (tag in SIDE_PARTS or tag == "header" and not in_article
                     or tag not in ("html", "body", "main") and any(names_side_part(x, words) for x in names)
                     or tag != "main" and any(k == "role" and v in SIDE_ROLES for k, v in attrs))
-        if tag in INLINE:
-            self.tags += 1
-            if tag not in VOID and (out or side):
-                self.open.append((tag, True, block))
-            return
         self.end_line()
         if tag in VOID:
             return

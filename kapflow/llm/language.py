@@ -32,13 +32,14 @@ def learn_trigrams(texts: DataFrame, text_col: str = "text", lang_col: str = "la
     """Log probability of every trigram bucket by language.
 
     Learned from at most ``max_rows`` texts of a known language, those with the
-    smallest hashed ids. Only the counts of the buckets reach the driver.
+    smallest hashed ids. Only the counts of the buckets reach the driver. An id that is repeated counts once.
     """
     labelled = texts.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
     shared_dir(texts.sparkSession)
-    chosen = (labelled.select(F.col(id_col).alias("_id")).orderBy(F.xxhash64("_id")).limit(max_rows)).checkpoint()
+    chosen = (labelled.select(F.col(id_col).alias("_id")).distinct().orderBy(F.xxhash64("_id")).limit(max_rows)).checkpoint()
     sample = (labelled.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))
-              .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+              .groupBy("_id").agg(F.min(F.struct(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))).alias("first"))
+              .select("first.lang", "first.text"))
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

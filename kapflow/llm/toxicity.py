@@ -64,13 +64,13 @@ def _raw(bias: float, weights: np.ndarray, factors: np.ndarray, at: np.ndarray,
 
 def train(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 30, batch: int = 256,
           min_texts: int = 5, rate: float = 0.1, decay: float = 1e-4, weight_penalty: float = 1.0,
-          vector_penalty: float = 0.3, sure_at: float = 4.0, seed: int = 7) -> FactorizationMachine:
+          vector_penalty: float = 0.05, sure_at: float = 4.0, seed: int = 7) -> FactorizationMachine:
     """Fit a machine to texts given as arrays of distinct buckets, by adaptive gradient descent.
 
     All terms are used that ``min_texts`` texts have. What a term shows alone only sets its penalty: it is
     full where the share of toxic texts is near the average, and fades from ``sure_at`` standard deviations
     off it on. Penalties pull weights and whole vectors to zero, so chance finds among many rare terms
-    vanish, while a term that is neutral alone still gets a vector if it matters beside another.
+    vanish. No vector starts at zero, so two terms that are both neutral alone can still be learned as a pair.
     Without texts every score is one half.
     """
     flat = np.concatenate([*texts, np.zeros(0, np.int64)]).astype(np.int64)
@@ -83,7 +83,8 @@ def train(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs:
     place[used] = np.arange(len(used))
     random = np.random.default_rng(seed)
     doubt = np.append(1 / (1 + (np.abs(surprise[used]) / sure_at) ** 16), 1.0)
-    w, v = np.zeros(len(used) + 1), random.normal(0, 0.1, (len(used) + 1, factors)) * (1 - doubt[:, None])
+    w, v = np.zeros(len(used) + 1), random.normal(0, 0.1, (len(used) + 1, factors)) * np.maximum(1 - doubt[:, None], 0.1)
+    v[-1] = 0  # unused terms say nothing
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     w2, v2 = np.full(len(w), 1e-2), np.full(v.shape, 1e-2)
     rows = [np.append(p[p < len(used)], len(used)) for p in (place[t] for t in texts)]
@@ -127,14 +128,16 @@ def train_on(labelled: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_
              label_col: str = "toxic", max_rows: int = 20_000) -> FactorizationMachine:
     """Fit on at most ``max_rows`` labelled documents, those with the smallest hashed ids.
 
-    Only the numbers of their terms reach the driver. Rows without an id or label are not used.
+    Only the numbers of their terms reach the driver. Rows without an id or label are not used. An id that is
+    repeated counts once, with its highest label and its first text in code point order.
     """
     chosen = (labelled.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-              .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-              .orderBy(F.xxhash64("_id"), "_label").limit(max_rows))
+              .groupBy(F.col(id_col).alias("_id")).agg(F.max(F.col(label_col).cast("int")).alias("_label"))
+              .orderBy(F.xxhash64("_id")).limit(max_rows))
     shared_dir(docs.sparkSession)
     rows = (docs.join(F.broadcast(chosen.checkpoint()), F.col(id_col) == F.col("_id"))
-            .select("_id", "_label", _terms(F.col(text_col)).alias("terms")).toArrow())
+            .groupBy("_id", "_label").agg(F.min(text_col).alias("text"))
+            .select("_id", "_label", _terms(F.col("text")).alias("terms")).toArrow())
     order = np.argsort(rows["_id"].to_numpy(), kind="stable")
     lists = rows["terms"].combine_chunks()
     flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()

@@ -20,6 +20,13 @@ def test_main_text():
     assert html.main_text("<article><p>cut off in the mid") == "cut off in the mid"
 
 
+def test_inline_elements_stay_whatever_their_class():
+    page = ("<body><nav class='menu'><a class='ad' href='/'>Home</a></nav><article><h1>Title</h1>"
+            "<p>See the <a class='widget' href='/list'>list</a> and <span class='notice'>mind this</span>.</p>"
+            "<pre><code>x = 1 <span class='token comment'># one</span></code></pre><div class='notice'>We moved.</div></article></body>")
+    assert html.main_text(page) == "Title\n\nSee the list and mind this.\n\nx = 1 # one"
+
+
 def test_pages_without_an_article_element():
     links = "".join(f"<li><a href='/{i}'>go {i}</a></li>" for i in range(9))
     text = "A long sentence with many words that tells the reader something. " * 3
@@ -103,3 +110,33 @@ def test_toxicity_learns_pairs_with_a_neutral_word():
     held = texts[4000:]
     scores = model.scores(np.concatenate(held), np.r_[0, np.cumsum([len(x) for x in held])[:-1]])
     assert np.mean((scores >= 0.7) == np.array(labels[4000:])) >= 0.99
+
+
+def test_toxicity_learns_pairs_of_neutral_words():
+    """Made-up words: "red" and "kite" are as toxic alone as any word, and always so together."""
+    draw, known = random.Random(5), {}
+    texts, labels, pairs = [], [], []
+    for _ in range(10_000):
+        red, kite = draw.random() < 0.2, draw.random() < 0.2
+        vile = not (red or kite) and draw.random() < 0.2
+        noise = [f"n{draw.randrange(300)}" for _ in range(12)]
+        texts.append(np.array(toxicity.hashed_terms(" ".join(noise + ["red"] * red + ["kite"] * kite + ["vile"] * vile), known)))
+        labels.append(float(vile or red and kite))
+        pairs.append(red and kite)
+    model = toxicity.train(texts[:7000], np.array(labels[:7000]))
+    held = texts[7000:]
+    caught = model.scores(np.concatenate(held), np.r_[0, np.cumsum([len(x) for x in held])[:-1]]) >= 0.7
+    assert np.mean(caught[np.array(pairs[7000:])]) >= 0.9
+    assert not caught[np.array(labels[7000:]) == 0].any()
+
+
+def test_repeated_ids_count_once(spark, monkeypatch):
+    """Made-up rows: one id with many labels and texts."""
+    docs = spark.createDataFrame([(1, f"text {i}", "en") for i in range(50)] + [(2, "other", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, i % 2) for i in range(50)] + [(2, 0)], "doc_id long, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: seen.append((len(texts), labels.tolist())))
+    toxicity.train_on(labels, docs)
+    assert seen == [(2, [1.0, 0.0])]
+    once = spark.createDataFrame([(1, "text 0", "en"), (2, "other", "en")], docs.schema)
+    assert np.array_equal(language.learn_trigrams(docs)["en"], language.learn_trigrams(once)["en"])
