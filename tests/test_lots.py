@@ -67,19 +67,20 @@ def test_matches_a_queue_over_the_ledgers(spark, data_dir):
         assert_same(as_matches(annual.fifo_stock_gains(spark, folder)), want)
 
 
-def test_short_sales_ties_and_long_stretches(spark):
-    """Made-up trades: a short sale, two buys at one time, and one sale over many stretches of units."""
+def test_short_sales_ties_and_huge_trades(spark):
+    """Made-up trades: a short sale, two buys at one time, and trades of very many units."""
     import datetime
     at = lambda day, hour=9: datetime.datetime(2020, 3, day, hour)
     rows = [("A", "EUR", "X", 1, 1, at(2), -30, 10.0, -1.0), ("A", "EUR", "X", 1, 3, at(3), 25, 8.0, -1.0),
             ("A", "EUR", "X", 1, 2, at(3), 10, 9.0, 0.0), ("A", "EUR", "X", 2, 1, at(6), 500, None, 0.0),
             ("A", "EUR", "X", 2, 2, at(9), -505, 11.0, 0.0), ("B", "USD", "X", 3, 1, at(2), 5, 1.0, 0.0),
-            ("B", "USD", "X", 3, 2, at(9), -9, 2.0, 0.0), ("A", "EUR", "Y", 1, 9, at(2), 5, 1.0, 0.0)]
+            ("B", "USD", "X", 3, 2, at(9), -9, 2.0, 0.0), ("A", "EUR", "Y", 1, 9, at(2), 5, 1.0, 0.0),
+            ("C", "EUR", "Z", 4, 1, at(2), 3 * 10**12, 1.0, 0.0), ("C", "EUR", "Z", 4, 2, at(3), -1, 2.0, 0.0),
+            ("C", "EUR", "Z", 4, 3, at(4), -(10**12), 2.0, 0.0)]
     trades = spark.createDataFrame(rows, TRADES)
     book = RateBook(sample_rates(spark))
     rates = {(r["currency"], r["rate_date"]): r["rate"] for r in book.filled.collect()}
     want = queue_matches([r.asDict() for r in trades.collect()], rates)
     assert want[(1, 2), (1, 1)][0] == 10 and want[(2, 1), (2, 2)] == (500, None)
-    for apart in (1, 7, 1000):
-        assert_same(as_matches(match_lots(trades, book, apart)), want)
+    assert_same(as_matches(match_lots(trades, book)), want)
     assert match_lots(trades.filter(F.lit(False)), book).count() == 0
