@@ -8,7 +8,7 @@ last (ties: the larger statement id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kapflow.operators.running import join_by_range
@@ -83,3 +83,24 @@ def coverage_issues(catalog: DataFrame, csv_statements: DataFrame, ledger_statem
              .when(~own & other, F.lit("wrong_source"))
              .when(~own, F.lit("no_content")))
     return allk.select(S, issue.alias("issue")).filter(F.col("issue").isNotNull())
+
+
+def period_issues(periods: DataFrame) -> DataFrame:
+    """Runs of days between an account's first and last period that no period covers ('gap') or several do ('overlap').
+
+    ``periods`` have ``account_ref``, ``period_start`` and ``period_end``, both days included. Those that end before they start are ignored.
+    The number of open periods changes only where one starts or has ended, so those days are summed up in order.
+    """
+    valid = periods.filter("period_start <= period_end")
+    changes = valid.select("account_ref", F.inline(F.array(
+        F.struct(F.col("period_start").alias("first_day"), F.lit(1).alias("change")),
+        F.struct(F.date_add("period_end", 1).alias("first_day"), F.lit(-1).alias("change")))))
+    days = Window.partitionBy("account_ref").orderBy("first_day")
+    covered = F.sum("change").over(days)
+    issue = F.when(F.col("covered") == 0, "gap").when(F.col("covered") > 1, "overlap").otherwise("")
+    stretches = (changes.groupBy("account_ref", "first_day").agg(F.sum("change").alias("change"))
+                 .withColumn("covered", covered).withColumn("issue", issue)
+                 .withColumn("starts", ~F.col("issue").eqNullSafe(F.lag("issue").over(days))).filter("starts"))
+    last = F.date_sub(F.lead("first_day").over(days), 1)
+    return (stretches.withColumn("last_day", last).filter("issue <> '' and last_day is not null")
+            .select("account_ref", "issue", "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).cast("int").alias("days")))

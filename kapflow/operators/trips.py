@@ -153,3 +153,17 @@ def trip_broker_reconciliation(classed: DataFrame, rates: RateBook,
         F.count_if(F.col("quantity").isNull() | F.col("trade_price").isNull()).alias("left_out"))
     return sums.select(*TRIP_KEYS, "broker_eur", "trips_eur",
                        (F.col("trips_eur") - F.col("broker_eur")).alias("difference"), "left_out")
+
+
+def option_strategies(flows: DataFrame, gap: str = "60 minutes") -> DataFrame:
+    """Option legs traded together: at least two symbols of one underlying, each trade at most ``gap`` behind the one before.
+
+    ``flows`` are cash flows of all classes. The underlying is the symbol up to its first space. Expired positions (code part 'Ep'),
+    and rows without symbol or time, take no part.
+    """
+    expired = F.coalesce(F.array_contains(F.split("code", ";"), "Ep"), F.lit(False))
+    legs = flows.filter((F.col("asset_class") == "options") & F.col("symbol").isNotNull() & F.col("trade_ts").isNotNull() & ~expired)
+    session = F.session_window("trade_ts", gap)
+    return (legs.withColumn("underlying", F.substring_index("symbol", " ", 1)).groupBy(S, "currency", "underlying", session).agg(
+        F.min("trade_ts").alias("first_ts"), F.max("trade_ts").alias("last_ts"), F.array_sort(F.collect_set("symbol")).alias("symbols"),
+        F.count("*").alias("trades"), F.sum("pnl_eur").alias("flow_eur")).drop("session_window").filter(F.size("symbols") > 1))

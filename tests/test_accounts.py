@@ -197,3 +197,62 @@ def test_made_up_positions(spark):
     assert want[1, 4][0] == 15 and want[1, 7][1] is None and want[1, 9][1] == pytest.approx(2.0)
     got = keyed(average_cost.moving_average_gains(trades, book), "quantity", "gain_eur", "currency_gain_eur")
     assert_same(got, want)
+
+
+def test_period_overlaps(spark, case):
+    from kapflow.operators.catalog import period_issues
+    d = datetime.date
+    made_up = [("A", d(2018, 1, 1), d(2018, 12, 31)), ("A", d(2019, 1, 1), d(2019, 6, 30)), ("A", d(2019, 6, 30), d(2019, 12, 31)),
+               ("A", d(2019, 12, 1), d(2020, 3, 1)), ("A", d(2019, 12, 5), d(2019, 12, 9)), ("A", d(2020, 3, 5), d(2020, 12, 31)),
+               ("A", d(2021, 5, 2), d(2021, 5, 1)), ("B", d(2018, 1, 1), d(2018, 1, 1)), ("B", d(2018, 1, 3), d(2018, 1, 3))]
+    table = spark.createDataFrame(made_up, "account_ref string, period_start date, period_end date")
+    catalog = [r.asDict() for r in spark.read.parquet(f"{case[0]}/statement_catalog.parquet").distinct().collect()]
+    current = {}
+    for r in sorted(catalog, key=lambda r: (r["received_at"], r["statement_id"])):
+        current[r["account_ref"].strip().upper(), r["tax_year"]] = r
+    real = [(account, r["period_start"], r["period_end"]) for (account, _), r in current.items()]
+    for rows, found in ((made_up, period_issues(table)), (real, accounts.period_overlaps(spark, case[0]))):
+        want, covered = set(), defaultdict(lambda: defaultdict(int))
+        for account, start, end in rows:
+            for n in range((end - start).days + 1):
+                covered[account][start + datetime.timedelta(n)] += 1
+        for account, days in covered.items():
+            day, run = min(days), None
+            while day <= max(days) + datetime.timedelta(1):
+                issue = None if day > max(days) else {0: "gap", 1: None}.get(days.get(day, 0), "overlap")
+                if run and run[0] != issue:
+                    want.add((account, run[0], run[1], day - datetime.timedelta(1), (day - run[1]).days))
+                    run = None
+                if issue and not run:
+                    run = (issue, day)
+                day += datetime.timedelta(1)
+        got = [tuple(r) for r in found.collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_option_strategies(spark, case):
+    from kapflow.operators.trips import option_strategies
+    from kapflow.plans import trips
+    at = lambda minute, second=0: datetime.datetime(2020, 3, 2, 9) + datetime.timedelta(minutes=minute, seconds=second)
+    made_up = [(1, "options", "EUR", "AB 1 P", at(0), "O", 5.0), (1, "options", "EUR", "AB 2 P", at(60), None, -2.0),
+               (1, "options", "EUR", "AB 3 P", at(120, 1), "O", 1.0), (1, "options", "EUR", "AB 4 P", at(121), "C;Ep", 1.0),
+               (1, "futures", "EUR", "AB 5", at(1), "O", 1.0), (1, "options", "USD", "AB", at(1), "O", 1.0)]
+    names = "statement_id long, asset_class string, currency string, symbol string, trade_ts timestamp_ntz, code string, pnl_eur double"
+    table = spark.createDataFrame(made_up, names)
+    flows = trips.ledger_book(spark, case[0]).flows
+    for rows, found in ((table.collect(), option_strategies(table)), (flows.collect(), accounts.option_strategies(spark, case[0]))):
+        groups, want = defaultdict(list), {}
+        for r in rows:
+            if r["asset_class"] == "options" and r["symbol"] and r["trade_ts"] and "Ep" not in (r["code"] or "").split(";"):
+                groups[r["statement_id"], r["currency"], r["symbol"].split(" ")[0]].append((r["trade_ts"], r["symbol"], r["pnl_eur"]))
+        for key, legs in groups.items():
+            legs.sort()
+            cuts = [0, *[i for i in range(1, len(legs)) if legs[i][0] - legs[i - 1][0] > datetime.timedelta(hours=1)], len(legs)]
+            for a, b in zip(cuts, cuts[1:]):
+                part = legs[a:b]
+                if len({x[1] for x in part}) > 1:
+                    want[*key, part[0][0]] = (part[-1][0], sorted({x[1] for x in part}), len(part), sum(x[2] for x in part))
+        got = {tuple(r[:4]): tuple(r[4:]) for r in found.collect()}
+        assert want or not got
+        if want:
+            assert_same(got, want)
