@@ -31,4 +31,4 @@ def test_statement_lines_split_once(spark, data_dir):
     from kapflow.operators import ingest
     from kapflow.sources.tables import read_table
     parse = plan_text(ingest.parse_statements(read_table(spark, f"{data_dir}/sf0.001", "statement_lines")))
-    assert parse.count("regexp_extract_all") == 2
+    assert parse.count("regexp_extract_all") == 1
