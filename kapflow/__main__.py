@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import argparse
 
-from kapflow.plans import accounts, annual, catalog, exports, form, ledger, statements, trips
+from kapflow.plans import accounts, annual, bookings, catalog, exports, form, ledger, statements, trips
 from kapflow.session import build_session
-from kapflow.streaming import ledger_stream, statement_stream
+from kapflow.streaming import cash_stream, ledger_stream, statement_stream
 
-JOB_MODULES = (accounts, annual, form, ledger, trips, statements, catalog, exports, statement_stream, ledger_stream)
+JOB_MODULES = (accounts, annual, bookings, form, ledger, trips, statements, catalog, exports, statement_stream, ledger_stream, cash_stream)
 
 
 def find_job(name: str):

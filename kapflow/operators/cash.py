@@ -8,6 +8,8 @@ and a symbol ending in a lowercase 'n' marks a CFD.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,14 @@ INTEREST = "Interest"
 SECURITY_SECTIONS = (DIVIDENDS, WITHHOLDING, WITHHOLDING_871M)
 
 
-def bookings(cash_ledger: DataFrame, *sections: str) -> DataFrame:
+def bookings(cash_ledger: DataFrame, *sections: str, carry: Sequence[str] = ()) -> DataFrame:
     """Bookings of the given sections, or of all. Repeats are identical copies, so the
-    sections are chosen before repeats are removed and the scan skips the others."""
+    sections are chosen before repeats are removed and the scan skips the others.
+    ``carry`` names columns to keep beside those of the ledger."""
     keep = F.coalesce(~F.col("currency").contains("Total"), F.lit(True))
     if sections:
         keep = F.col("section").isin(*sections) & keep
-    return cash_ledger.filter(keep).select(*CASH_COLUMNS).distinct()
+    return cash_ledger.filter(keep).select(*CASH_COLUMNS, *carry).distinct()
 
 
 def with_security(rows: DataFrame) -> DataFrame:

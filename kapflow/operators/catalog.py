@@ -63,6 +63,18 @@ def restated_pairs(catalog: DataFrame, source: str = "ledger") -> DataFrame:
     return prev.select("account_ref", "tax_year", "previous_statement_id", "current_statement_id")
 
 
+def restated_statements(catalog: DataFrame) -> DataFrame:
+    """The two latest statements of each (account, tax year) that has several, whatever their sources.
+
+    ``change`` says what it means if only this statement has a booking: 'added' for the current one, 'removed' for the one before.
+    """
+    year = Window.partitionBy("account_ref", "tax_year")
+    place = F.row_number().over(year.orderBy(F.desc("received_at"), F.desc(S)))
+    ranked = normalised_catalog(catalog).withColumns({"place": place, "statements": F.count("*").over(year)})
+    return ranked.filter("statements > 1 and place <= 2").select(
+        "account_ref", "tax_year", S, "source", F.when(F.col("place") == 1, "added").otherwise("removed").alias("change"))
+
+
 def coverage_issues(catalog: DataFrame, csv_statements: DataFrame, ledger_statements: DataFrame) -> DataFrame:
     """Statements whose registration and delivered content disagree.
 

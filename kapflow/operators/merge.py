@@ -1,4 +1,4 @@
-"""Merging deliveries into tables with one row per key."""
+"""Merging deliveries into tables with one row per key, and comparing two deliveries."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kapflow.operators.running import running_sums
+
 
 def merged(table: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` with the rows of ``updates``: new keys are added, known ones get the new row.
@@ -19,3 +21,16 @@ def merged(table: DataFrame | None, updates: DataFrame, keys: Sequence[str]) ->
     if table is None:
         return once
     return table.join(once, list(keys), "left_anti").select(once.columns).unionByName(once)
+
+
+def surplus_copies(rows: DataFrame, pair: Sequence[str], content: Sequence[str]) -> DataFrame:
+    """Rows that one of two statements has in more copies than the other, compared by the ``content`` columns.
+
+    ``pair`` names the columns that two statements share. Copies are numbered in line order within each statement, and
+    those with equal numbers cancel out. So the surplus of a statement are its last copies, and the numbers of lines don't matter.
+    """
+    others = [c for c in rows.columns if c not in (*pair, *content)]
+    keyed = rows.select(*pair, *others, F.struct(*content).alias("content"))
+    numbered = running_sums(keyed, ["statement_id", "content"], "line_no", {"copy": F.lit(1)})
+    return (numbered.groupBy(*pair, "content", "copy").agg(F.count("*").alias("statements"), F.max(F.struct(*others)).alias("row"))
+            .filter("statements = 1").select(*pair, "row.*"))

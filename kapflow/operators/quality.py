@@ -48,6 +48,32 @@ def subtotal_mismatches(statement_lines: DataFrame, tolerance: float = 0.005,
             .select(S, "line_no", "reported", "computed", "data_rows"))
 
 
+def price_outliers(trades: DataFrame, reach: float = 3.0, accuracy: int = 10_000, spread: int = 64,
+                   broadcast_rows: int = 100_000) -> DataFrame:
+    """Trades priced more than ``reach`` quartile distances below the first or above the third quartile of their instrument.
+
+    An instrument is a currency, asset and symbol. Trades without a symbol or a price above 0 don't count. Quartiles come from one
+    mergeable sketch per instrument, off by at most 1/``accuracy`` of its trades in rank, and exact below some thousand trades. Only the limits of
+    instruments that have outliers meet the trades again: broadcast if there are at most ``broadcast_rows``, and otherwise
+    repeated ``spread`` times, so that the trades of one instrument stay in several tasks.
+    """
+    priced = trades.filter("symbol is not null and trade_price > 0").select(
+        S, "line_no", "trade_price",
+        F.struct("currency", F.btrim(F.substring_index("asset_category", "-", 1)).alias("asset"), "symbol").alias("instrument"))
+    price = F.col("trade_price")
+    quartiles = priced.groupBy("instrument").agg(
+        F.percentile_approx(price, [0.25, 0.75], accuracy).alias("q"), F.min(price).alias("least"), F.max(price).alias("most"))
+    distance = F.lit(reach) * (F.col("q")[1] - F.col("q")[0])
+    limits = (quartiles.select("instrument", "least", "most", (F.col("q")[0] - distance).alias("low"), (F.col("q")[1] + distance).alias("high"))
+              .filter("least < low or most > high").drop("least", "most").checkpoint())
+    if limits.count() <= broadcast_rows:
+        joined = priced.join(F.broadcast(limits), "instrument")
+    else:
+        parts = limits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        joined = priced.withColumn("part", F.pmod(F.hash(S, "line_no"), F.lit(spread))).join(parts, ["instrument", "part"])
+    return joined.filter("trade_price < low or trade_price > high").select(S, "line_no", "instrument.*", "trade_price", "low", "high")
+
+
 def trades_outside_period(trades: DataFrame, catalog: DataFrame) -> DataFrame:
     periods = catalog.dropDuplicates([S]).select(S, "period_start", "period_end")
     dated = trades.filter(F.col("trade_ts").isNotNull()).withColumn("trade_date", F.to_date("trade_ts"))

@@ -18,21 +18,24 @@ S = "statement_id"
 FORM = [column for _, column in tax.FORM_LINES]
 
 
-class CurrentContent:
-    """The trades and cash rows of the current statement of every account and year.
+class StatementContent:
+    """The trades and cash rows of chosen statements: by default the current one of every account and year.
 
     Each statement's content comes from the table that its catalog entry names: the typed ledgers or
-    the delivered lines, which are parsed and written to ``out`` first.
+    the delivered lines, which are parsed and written to ``out`` first. ``statements`` has one row per
+    chosen statement with its ``source``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, out: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, out: str | None = None, statements: DataFrame | None = None):
         self.tables = load_tables(spark, folder)
         self.parsed = ingest_all(spark, folder, out)
         shared_dir(spark)
-        self.statements = catalog.current_statements(self.tables.statement_catalog).checkpoint()
+        if statements is None:
+            statements = catalog.current_statements(self.tables.statement_catalog)
+        self.statements = statements.checkpoint()
 
     def rows(self, typed: DataFrame | None, delivered: DataFrame, *columns: str) -> DataFrame:
-        """Rows of the current statements, with the given columns of the catalog."""
+        """Rows of the chosen statements, with the given columns of the catalog."""
         parts = [catalog.rows_of(rows, self.statements.filter(F.col("source") == source).select(*columns))
                  for rows, source in ((typed, "ledger"), (delivered, "csv")) if rows is not None]
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -54,7 +57,7 @@ def annual_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     session's shared folder.
     """
     out = shared_dir(spark, "kapflow", "annual", fresh=True)
-    chosen = CurrentContent(spark, folder, f"{out}/parsed")
+    chosen = StatementContent(spark, folder, f"{out}/parsed")
     tables, parsed, current = chosen.tables, chosen.parsed, chosen.statements
     book = LedgerBook(
         chosen.trades(S), chosen.cash(S), tables.fx_rates, statements=current, trades_are_clean=True,

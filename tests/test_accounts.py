@@ -17,7 +17,7 @@ OWNER = ("statement_id", "account_ref")
 def case(request, spark, data_dir):
     """(folder, trades, dividends, rate of currency and day) of one set of tables."""
     folder = f"{data_dir}/{request.param}"
-    content = annual.CurrentContent(spark, folder)
+    content = annual.StatementContent(spark, folder)
     trades = [r.asDict() for r in content.trades(*OWNER).collect() if r["symbol"] and r["trade_ts"] and r["quantity"] is not None]
     owners = {r["statement_id"]: r["account_ref"] for r in content.statements.collect()}
     dividends = [r.asDict() | {"account_ref": owners[r["statement_id"]]}
