@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from kapflow.operators.running import running_sums
 
 S = "statement_id"
 BOOKING = ["account_ref", S, "ledger", "line_no", "booked_on"]
+# So many bookings take well under 100 MB while a task sorts them.
+TASK_ROWS = 250_000
 
 
 def money_moved(trades: DataFrame, cash_rows: DataFrame) -> DataFrame:
@@ -56,29 +60,38 @@ def _cents():
     return F.round(F.col("amount") * 100).cast("bigint")
 
 
-def currency_gains(journal: DataFrame, rates: RateBook) -> DataFrame:
+def currency_gains(journal: DataFrame, rates: RateBook, task_rows: int = TASK_ROWS) -> DataFrame:
     """EUR gains on foreign cash per account, currency and year, matching the first cent received with the first one paid.
 
     Each day's receipts, and each day's payments, take up one range in the count of all cents received or paid so far. Between two
     neighbouring range starts, all cents have the same day of receipt and the same day of payment. A gain belongs to
     the later of both. The ordered steps have one row a day, however many bookings a day has.
+
+    ``journal`` should be a written table, as its rows are counted first. With more of them, accounts are dealt out to more tasks, so that
+    the rows sorted in one task stay about ``task_rows``.
     """
     purse = ["account_ref", "currency"]
     cents = F.col("cents")
-    days = (journal.filter("currency <> 'EUR'").withColumn("cents", _cents()).groupBy(*purse, "booked_on")
+    foreign = journal.filter("currency <> 'EUR'")
+    tasks = max(journal.sparkSession.sparkContext.defaultParallelism, math.ceil(foreign.count() / task_rows))
+    days = (foreign.withColumn("cents", _cents()).groupBy(*purse, "booked_on")
             .agg(F.sum(F.greatest(cents, F.lit(0))).alias("received"), F.sum(F.greatest(-cents, F.lit(0))).alias("paid")))
-    upto, all_days = Window.partitionBy(*purse).orderBy("booked_on"), Window.partitionBy(*purse)
-    counted = rates.attach(days, "currency", "booked_on").withColumns({
+    by_day = Window.partitionBy(*purse).orderBy("booked_on")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = rates.attach(days, "currency", "booked_on").repartition(tasks, *purse).withColumns({
         "both": F.least(F.sum("received").over(all_days), F.sum("paid").over(all_days)),
         "received_before": F.sum("received").over(upto) - F.col("received"), "paid_before": F.sum("paid").over(upto) - F.col("paid")})
     on, none = F.struct(F.col("booked_on").alias("day"), "rate"), F.lit(None).cast("struct<day: date, rate: double>")
-    receipts = counted.filter("received > 0").select(*purse, "both", F.col("received_before").alias("start"), on.alias("received"), none.alias("paid"))
-    payments = counted.filter("paid > 0").select(*purse, "both", F.col("paid_before").alias("start"), none.alias("received"), on.alias("paid"))
+    starts = counted.select(*purse, "both", F.inline(F.array(
+        F.struct(F.when(F.col("received") > 0, F.col("received_before")).alias("start"), on.alias("received"), none.alias("paid")),
+        F.struct(F.when(F.col("paid") > 0, F.col("paid_before")).alias("start"), none.alias("received"), on.alias("paid")))))
+    # A receipt and a payment may start at the same cent: the first of them gets no cents, and the second sees both.
     by_start = Window.partitionBy(*purse).orderBy("start")
-    ranges = (receipts.unionByName(payments).filter("start < both")
-              .groupBy(*purse, "both", "start").agg(F.max("received").alias("received"), F.max("paid").alias("paid"))
+    ranges = (starts.filter("start < both")
               .select(*purse, (F.coalesce(F.lead("start").over(by_start), F.col("both")) - F.col("start")).alias("matched"),
-                      *[F.last(name, ignorenulls=True).over(by_start).alias(name) for name in ("received", "paid")]))
+                      *[F.last(name, ignorenulls=True).over(by_start).alias(name) for name in ("received", "paid")])
+              .filter("matched > 0"))
     gain = (to_eur(F.col("matched"), F.col("paid.rate")) - to_eur(F.col("matched"), F.col("received.rate"))) / 100
     return (ranges.withColumn("gain", gain).groupBy(*purse, F.year(F.greatest("received.day", "paid.day")).alias("year"))
             .agg((F.sum("matched") / 100).alias("matched"), F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain_eur"),

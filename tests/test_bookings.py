@@ -5,9 +5,11 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force
 from kapflow.operators.fx import RateBook
+from kapflow.operators.journal import currency_gains
 from kapflow.operators.quality import price_outliers
 from kapflow.plans import bookings
 
@@ -151,6 +153,18 @@ def test_journal_and_currency_gains(spark, folder, statements):
         assert gains[key] == pytest.approx(values, abs=1e-6), key
 
 
+def test_gains_of_many_accounts(spark):
+    """Made-up accounts that receive 100 dollars and pay 60 on the same day and 60 a year later. No task gets a large part of them."""
+    first, later = datetime.date(2020, 3, 2), datetime.date(2021, 3, 1)
+    rates = RateBook(spark.createDataFrame([("USD", first, 2.0), ("USD", later, 1.0)], "currency string, rate_date date, rate double"))
+    rows = [(f"A{n}", "USD", day, amount) for n in range(400) for day, amount in ((first, 100.0), (first, -60.0), (later, -60.0))]
+    moved = spark.createDataFrame(rows, "account_ref string, currency string, booked_on date, amount double")
+    gains = currency_gains(moved, rates, task_rows=60).withColumn("task", F.spark_partition_id()).collect()
+    assert {tuple(r)[:-1] for r in gains} == {
+        (f"A{n}", "USD", *year) for n in range(400) for year in ((2020, 60.0, 0.0, 0.0), (2021, 40.0, 20.0, 0.0))}
+    assert len(gains) == 800 and max(Counter(r["task"] for r in gains).values()) < 100
+
+
 def test_incomplete_bookings(spark):
     """Made-up bookings that lack a date, a price or a result."""
     from kapflow.operators.journal import cash_journal, incomplete, money_moved
