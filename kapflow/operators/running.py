@@ -28,10 +28,9 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: dic
     the same ``keys`` whose ``order_col`` is smaller (and equal, when inclusive).
     Sums over no rows are 0. Rows with an equal ``order_col`` are ordered by ``then_by``.
 
-    The input is shuffled once, by (keys, block). One window pass gives each
-    row its running sum inside the block and the block's total; the totals
-    are reduced to one row per block without another shuffle of the rows, and
-    only those small rows move to get each block's offset.
+    The rows are shuffled once, by (keys, block), for their running sums inside
+    the block. The blocks' totals are summed where the rows lie, without sorting
+    them, and only those small rows move to get each block's offset.
 
     The rows feed two branches (block totals and the final join), so with
     ``materialize`` they are first checkpointed to the session's shared
@@ -47,12 +46,9 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, values: dic
         staged = staged.checkpoint(eager=True)
     upto = 0 if inclusive else -1
     inside = Window.partitionBy(*keys, blk).orderBy(order_col, *then_by).rowsBetween(Window.unboundedPreceding, upto)
-    block = Window.partitionBy(*keys, blk)
-    windowed = staged.withColumns({
-        **{f"_i_{n}": F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)) for n in values},
-        **{f"_t_{n}": F.sum(f"_v_{n}").over(block) for n in values}})
+    windowed = staged.withColumns({f"_i_{n}": F.coalesce(F.sum(f"_v_{n}").over(inside), F.lit(0)) for n in values})
 
-    totals = windowed.groupBy(*keys, blk).agg(*[F.max(f"_t_{n}").alias(f"_t_{n}") for n in values])
+    totals = staged.groupBy(*keys, blk).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, blk, *[
         F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values])
